@@ -98,25 +98,26 @@ def global_ranks(df: DataFrame, value: str, tiebreak: str, *, rank_name: str = "
     """Table-wide rank, dense rank and row number by ``value`` descending
     (NULL last), row numbers breaking ties by ``tiebreak`` ascending.
 
-    Row numbers come from a distributed sort: the rows are range-partitioned
-    and sorted once (the sample splits a hot value across partitions by the
-    tie-break), materialised in the checkpoint folder so that every reader
-    sees the same partitions, and numbered by partition offset plus position
-    within the partition. Ranks and dense ranks come from a histogram of
-    distinct values, whose size does not grow with the rows.
+    Row numbers come from one distributed sort: the rows are
+    range-partitioned (the sample splits a hot value across partitions by
+    the tie-break) and each sorted partition is written as one file of a
+    table in the checkpoint folder. A row's number is the row count of the
+    files written before its own plus its index within its file. Ranks and
+    dense ranks come from a histogram of distinct values, whose size does
+    not grow with the rows.
     """
-    ordered = materialize(df.orderBy(F.col(value).desc_nulls_last(), F.col(tiebreak).asc()))
-    part = F.spark_partition_id()
-    positioned = ordered.select(
-        "*", part.alias("__part"),
-        (F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)).alias("__pos"))
-    sizes = positioned.groupBy("__part").agg(F.count("*").alias("__n"))
-    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-    # One row per partition of the sort: a bounded table.
-    numbered = positioned.join(F.broadcast(offsets), "__part").withColumn(
-        row_number_name, (F.col("__offset") + F.col("__pos") + 1).cast("long")
-    ).drop("__part", "__pos", "__offset")
+    ordered = materialize(df.orderBy(F.col(value).desc_nulls_last(), F.col(tiebreak).asc()), "sorted")
+    # Output files are named part-<task number>-...; the task number is the
+    # sort's partition, so it orders the files.
+    task = F.regexp_extract(F.col("_metadata.file_name"), r"^part-([0-9]+)", 1).cast("long")
+    positioned = ordered.select("*", task.alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    sizes = positioned.groupBy("__file").agg(F.count("*").alias("__n"))
+    before = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__file", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    # One row per file of the sort: a table bounded by the sort's partitions.
+    numbered = positioned.join(F.broadcast(offsets), "__file").withColumn(
+        row_number_name, (F.col("__offset") + F.col("__row") + 1).cast("long")
+    ).drop("__file", "__row", "__offset")
     hist = value_histogram(df, [], value).select(value, "_above", "_dense")
     out = attach(numbered, hist, [value])
     return (out.withColumn(rank_name, F.col("_above") + 1)
