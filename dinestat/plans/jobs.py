@@ -18,6 +18,7 @@ from ..sources.cleaning import feed_quality_report as _feed_quality_report
 from ..sources.sinks import read_dataset, register_table, write_dataset
 from ..sources.tables import FEED_TABLE, PLAIN_FEED_TABLE, read_listings, read_table
 from ..streaming.feed_landing import land_feed, read_raw_feed
+from . import feed_reports
 from .reports import performance_dashboard
 
 
@@ -87,3 +88,18 @@ def feed_to_dashboard(spark: SparkSession, landing_dir: str, out_dir: str, work_
     listings = read_dataset(spark, f"{work_dir}/listings", LISTING_SCHEMA)
     write_dataset(performance_dashboard(listings), out_dir, fmt)
     return read_dataset(spark, out_dir, DASHBOARD_SCHEMA, fmt)
+
+
+def feed_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lateness, re-delivery and repeated lines per load of each delivered file."""
+    return feed_reports.feed_delivery_report(read_table(spark, data_dir, FEED_TABLE))
+
+
+def current_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered feed line once, from its file's latest load."""
+    return feed_reports.current_feed_lines(read_table(spark, data_dir, FEED_TABLE))
+
+
+def unique_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings with copies of a listing collapsed into one row."""
+    return feed_reports.unique_listings(read_listings(spark, data_dir))
