@@ -73,19 +73,24 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], value: str, tiebreak: st
     and optionally its rank.
 
     The row before a value's first row holds the next larger distinct value;
-    every other row follows a row with its own value. Only the first rows
-    of each value (a table the size of the histogram) need a window, to
-    pick one of several identical copies. ``tiebreak`` must never be NULL.
+    every other row follows a row with its own value. The first rows of a
+    value are copies of one listing, and any number of them may exist, so
+    they are written out once and one copy is picked by its position in
+    the written files (a minimum per value, aggregated map-side) rather
+    than by a window that would gather all copies in one task.
+    ``tiebreak`` must never be NULL.
     """
     hist = value_histogram(df, keys, value, tiebreak=tiebreak)
     joined = attach(df, hist.select(*keys, value, "_above", "_first_id", "_prev_value"),
                     [*keys, value])
-    firsts = joined.where(F.col(tiebreak) == F.col("_first_id"))
-    copy = F.row_number().over(Window.partitionBy(*keys, value).orderBy(tiebreak))
-    firsts = (firsts.withColumn("__copy", copy)
-              .withColumn(previous_name, F.when(F.col("__copy") == 1, F.col("_prev_value"))
-                          .otherwise(F.col(value)))
-              .drop("__copy"))
+    firsts = materialize(joined.where(F.col(tiebreak) == F.col("_first_id")), "firsts")
+    firsts = firsts.select("*", F.struct(F.col("_metadata.file_name").alias("f"),
+                                         F.col("_metadata.row_index").alias("r")).alias("__at"))
+    chosen = firsts.groupBy(*keys, value).agg(F.min("__at").alias("__chosen"))
+    firsts = attach(firsts, chosen, [*keys, value])
+    firsts = (firsts.withColumn(previous_name, F.when(F.col("__at") == F.col("__chosen"),
+                                                      F.col("_prev_value")).otherwise(F.col(value)))
+              .drop("__at", "__chosen"))
     rest = joined.where(F.col(tiebreak) != F.col("_first_id")).withColumn(previous_name, F.col(value))
     out = firsts.unionByName(rest)
     if rank_name:

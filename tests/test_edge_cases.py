@@ -168,3 +168,17 @@ def test_ranks_and_gaps(df):
     assert gaps[1].previous_votes is None
     assert (gaps[2].previous_votes, gaps[2].vote_difference) == (1000, 0)
     assert (gaps[3].previous_votes, gaps[3].vote_difference) == (1000, -300)
+
+
+def test_gaps_with_many_copies_of_the_first_listing(spark):
+    # Made-up rows: listing 1 is delivered 40 times at the top of its
+    # location, listing 2 twice and listing 3 (tied with 2) once.
+    rows = [ROWS[0]] * 40 + [ROWS[1][:8] + (700, 500)] * 2 + [ROWS[2]]
+    key = lambda t: (t[0], t[1] is not None, t[1] or 0)
+    got = sorted(((r.listing_id, r.previous_votes) for r in R.gap_to_previous(listings(spark, rows)).collect()),
+                 key=key)
+    # In votes order then id: the first copy of listing 1 has no row above
+    # it, every later row follows a row with its own votes, except the
+    # first copy of listing 2, which follows listing 1's 1000 votes.
+    want = sorted([(1, None)] + [(1, 1000)] * 39 + [(2, 1000), (2, 700), (3, 700)], key=key)
+    assert got == want
