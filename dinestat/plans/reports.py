@@ -34,10 +34,9 @@ from ..operators.segments import (band, cohort_means, log_score, percentile_thre
                                   quadrant)
 from ..operators.segments import weighted_score as weighted_score_expr
 
-# The location domain is fixed (about ninety neighbourhoods at every data
-# size), so per-location tables are broadcast without measuring them.
+# Per-location tables are joined back with attach(), which broadcasts them
+# only after measuring them: nothing bounds the number of locations.
 LOCATION = ["location"]
-LOCATION_BOUNDED = True
 
 SEGMENT_LABELS = ("Star Performer", "High Rated - Low Reach",
                   "High Reach - Low Rated", "Underperformer")
@@ -183,13 +182,13 @@ def types_above_overall(listings: DataFrame) -> DataFrame:
 
 def with_location_count(listings: DataFrame) -> DataFrame:
     out = with_group_stats(listings, LOCATION, {"restaurant_count": F.count("*")},
-                           null_keys="drop", bounded=LOCATION_BOUNDED)
+                           null_keys="drop")
     return out.select("listing_id", "name", "location", "votes", "restaurant_count")
 
 
 def with_location_avg(listings: DataFrame) -> DataFrame:
     out = with_group_stats(listings, LOCATION, {"avg_votes": imean_of("votes")},
-                           null_keys="drop", bounded=LOCATION_BOUNDED)
+                           null_keys="drop")
     return out.select("listing_id", "name", "location", "votes", "avg_votes")
 
 
@@ -205,13 +204,13 @@ def above_own_location(listings: DataFrame) -> DataFrame:
 
 def location_avg_votes_window(listings: DataFrame) -> DataFrame:
     out = with_group_stats(listings, LOCATION, {"avg_votes": imean_of("votes")},
-                           null_keys="keep", bounded=LOCATION_BOUNDED)
+                           null_keys="keep")
     return out.select("listing_id", "name", "location", "votes", "avg_votes")
 
 
 def above_location_avg_window(listings: DataFrame) -> DataFrame:
     out = with_group_stats(listings, LOCATION, {"location_avg_votes": imean_of("votes")},
-                           null_keys="keep", bounded=LOCATION_BOUNDED)
+                           null_keys="keep")
     return (out.where(F.col("votes") > F.col("location_avg_votes"))
             .select("listing_id", "name", "location", "votes", "location_avg_votes",
                     (F.col("votes") - F.col("location_avg_votes")).alias("difference")))
@@ -219,7 +218,7 @@ def above_location_avg_window(listings: DataFrame) -> DataFrame:
 
 def vote_contribution(listings: DataFrame) -> DataFrame:
     out = share_of_total(listings, "votes", LOCATION, share_name="vote_contribution_pct",
-                         total_name="location_total_votes", bounded=LOCATION_BOUNDED)
+                         total_name="location_total_votes")
     return out.select("listing_id", "name", "location", "votes", "location_total_votes",
                       "vote_contribution_pct")
 
@@ -237,7 +236,7 @@ def above_location_and_type(listings: DataFrame) -> DataFrame:
     loc = listings.groupBy("location").agg(imean_of("votes").alias("avg_location_votes"))
     typ = listings.groupBy("rest_type").agg(imean_of("votes").alias("avg_type_votes"))
     rows = listings.where(F.col("location").isNotNull() & F.col("rest_type").isNotNull())
-    out = attach(rows, loc, LOCATION, null_safe=False, bounded=LOCATION_BOUNDED)
+    out = attach(rows, loc, LOCATION, null_safe=False)
     out = attach(out, typ, ["rest_type"], null_safe=False)
     return (out.where((F.col("votes") > F.col("avg_location_votes"))
                       & (F.col("votes") > F.col("avg_type_votes")))
@@ -407,7 +406,7 @@ def location_leaderboard(listings: DataFrame) -> DataFrame:
                              rank_name="location_rank", previous_name="_previous")
     stats = listings.groupBy("location").agg(
         imean_of("votes").alias("avg_location_votes"), F.sum("votes").alias("_total"))
-    out = attach(ranked, stats, LOCATION, bounded=LOCATION_BOUNDED)
+    out = attach(ranked, stats, LOCATION)
     return out.select(
         "listing_id", "name", "location", "votes", "location_rank", "avg_location_votes",
         pct2("votes", "_total").alias("vote_contribution_pct"),
@@ -515,7 +514,7 @@ def _rated_location_stats(listings: DataFrame) -> DataFrame:
 
 def above_both_location_avgs(listings: DataFrame) -> DataFrame:
     r = rated(listings)
-    out = attach(r, _rated_location_stats(listings), LOCATION, bounded=LOCATION_BOUNDED)
+    out = attach(r, _rated_location_stats(listings), LOCATION)
     out = out.withColumn("location_avg_votes", imean("_vs", "_vn"))
     return (out.where((tenths("rate") * F.col("_n") > F.col("_t"))
                       & (F.col("votes") > F.col("location_avg_votes")))
@@ -525,7 +524,7 @@ def above_both_location_avgs(listings: DataFrame) -> DataFrame:
 
 def outperformer_share(listings: DataFrame) -> DataFrame:
     r = rated(listings)
-    out = attach(r, _rated_location_stats(listings), LOCATION, bounded=LOCATION_BOUNDED)
+    out = attach(r, _rated_location_stats(listings), LOCATION)
     g = out.groupBy("location").agg(
         F.count("*").alias("total_restaurants"),
         F.count_if(tenths("rate") * F.col("_n") > F.col("_t")).alias("above_average_restaurants"))
@@ -535,7 +534,7 @@ def outperformer_share(listings: DataFrame) -> DataFrame:
 
 def vote_concentration(listings: DataFrame, n: int = 5, min_pct: int = 30) -> DataFrame:
     g = concentration(listings, LOCATION, "votes", n, top_name="top5_votes",
-                      total_name="location_total_votes", bounded=LOCATION_BOUNDED)
+                      total_name="location_total_votes")
     return (g.where(F.col("top5_votes") * 100 > F.col("location_total_votes") * min_pct)
             .select("location", "top5_votes", "location_total_votes",
                     pct2("top5_votes", "location_total_votes").alias("top5_contribution_pct"))
@@ -545,7 +544,7 @@ def vote_concentration(listings: DataFrame, n: int = 5, min_pct: int = 30) -> Da
 def location_standouts(listings: DataFrame, p: float = 0.9) -> DataFrame:
     r = rated(listings)
     cuts = percentile_thresholds(r, LOCATION, {"rating_90th": ("rate", p), "votes_90th": ("votes", p)})
-    out = attach(r, cuts, LOCATION, bounded=LOCATION_BOUNDED)
+    out = attach(r, cuts, LOCATION)
     return (out.where((F.col("rate") >= F.col("rating_90th")) & (F.col("votes") >= F.col("votes_90th")))
             .select("listing_id", "name", "location", "rate", "votes", "rating_90th", "votes_90th"))
 
