@@ -104,14 +104,17 @@ def global_ranks(df: DataFrame, value: str, tiebreak: str, *, rank_name: str = "
     (NULL last), row numbers breaking ties by ``tiebreak`` ascending.
 
     Row numbers come from one distributed sort: the rows are
-    range-partitioned (the sample splits a hot value across partitions by
-    the tie-break) and each sorted partition is written as one file of a
+    range-partitioned and each sorted partition is written as one file of a
     table in the checkpoint folder. A row's number is the row count of the
-    files written before its own plus its index within its file. Ranks and
-    dense ranks come from a histogram of distinct values, whose size does
-    not grow with the rows.
+    files written before its own plus its index within its file. The sort
+    ends with each row's position in its input partition, so the range
+    sample splits a hot value by the tie-break, and copies of one hot row
+    (equal in both keys) by position. Ranks and dense ranks come from a
+    histogram of distinct values, whose size does not grow with the rows.
     """
-    ordered = materialize(df.orderBy(F.col(value).desc_nulls_last(), F.col(tiebreak).asc()), "sorted")
+    positioned_input = df.withColumn("__pos", F.monotonically_increasing_id())
+    ordered = materialize(positioned_input.orderBy(F.col(value).desc_nulls_last(), F.col(tiebreak).asc(),
+                                                   "__pos").drop("__pos"), "sorted")
     # Output files are named part-<task number>-...; the task number is the
     # sort's partition, so it orders the files.
     task = F.regexp_extract(F.col("_metadata.file_name"), r"^part-([0-9]+)", 1).cast("long")

@@ -182,3 +182,15 @@ def test_gaps_with_many_copies_of_the_first_listing(spark):
     # first copy of listing 2, which follows listing 1's 1000 votes.
     want = sorted([(1, None)] + [(1, 1000)] * 39 + [(2, 1000), (2, 700), (3, 700)], key=key)
     assert got == want
+
+
+def test_global_ranks_with_many_copies(spark):
+    # Made-up rows: listing 2 is delivered 60 times, tied in votes with listing 1.
+    rows = [ROWS[0]] + [ROWS[1]] * 60 + [ROWS[2]]
+    got = R.global_vote_ranks(listings(spark, rows)).collect()
+    assert sorted(r.row_number_no for r in got) == list(range(1, 63))
+    by_id = {}
+    for r in got:
+        by_id.setdefault(r.listing_id, set()).add((r.rank_no, r.dense_rank_no))
+    assert by_id == {1: {(1, 1)}, 2: {(1, 1)}, 3: {(62, 2)}}
+    assert [r.row_number_no for r in got if r.listing_id == 1] == [1]
