@@ -49,3 +49,19 @@ def unique_listings(listings: DataFrame) -> DataFrame:
     """One row per listing id; copies of a listing (which share the id and
     every value) collapse into one."""
     return listings.dropDuplicates(["listing_id"])
+
+
+def feed_lateness_by_day(feed: DataFrame) -> DataFrame:
+    """Per drop day (NULL for paths without a date): files delivered, loads,
+    re-deliveries (loads after a file's first), mean and largest days late
+    over the loads, and lines landed. It groups the per-load report, one
+    row per load, so no per-line state is shuffled."""
+    loads = feed_delivery_report(feed)
+    return (loads.groupBy("drop_day").agg(
+        F.count_distinct("source_file").alias("files"),
+        F.count("*").alias("loads"),
+        F.count(F.when(F.col("delivery_number") > 1, True)).alias("redeliveries"),
+        F.avg("days_late").alias("avg_days_late"),
+        F.max("days_late").alias("max_days_late"),
+        F.sum("lines").alias("lines"))
+        .orderBy(F.col("drop_day").asc_nulls_last()))

@@ -103,3 +103,16 @@ def current_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def unique_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings with copies of a listing collapsed into one row."""
     return feed_reports.unique_listings(read_listings(spark, data_dir))
+
+
+def feed_lateness_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files, loads, re-deliveries and lateness per drop day of the feed."""
+    return feed_reports.feed_lateness_by_day(read_table(spark, data_dir, FEED_TABLE))
+
+
+def clean_current_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed listings from the latest load of each delivered feed line,
+    written to ``out_dir`` and read back, so re-delivered files and lines
+    landed twice in a load are counted once."""
+    current = feed_reports.current_feed_lines(read_table(spark, data_dir, FEED_TABLE))
+    return _write_clean(spark, current, out_dir, "clean-current-feed")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import read_listings
-from . import reports
+from . import feed_reports, reports
 
 
 def listing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +82,11 @@ def location_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, total votes and truncated mean votes per location."""
     return reports.location_engagement(read_listings(spark, data_dir))
 
+def unique_location_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, total votes and truncated mean votes per location, with the
+    copies of a listing counted once."""
+    return reports.location_engagement(feed_reports.unique_listings(read_listings(spark, data_dir)))
+
 def type_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact mean rating and truncated mean votes per establishment type, over rated rows."""
     return reports.type_averages(read_listings(spark, data_dir))
@@ -226,6 +231,10 @@ def rating_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rated row labelled by rating band."""
     return reports.rating_bands(read_listings(spark, data_dir))
 
+def cost_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, rated rows, mean rating and mean votes per band of cost for two."""
+    return reports.cost_bands(read_listings(spark, data_dir))
+
 def performance_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rated row placed in one of four rating/reach segments."""
     return reports.performance_segments(read_listings(spark, data_dir))

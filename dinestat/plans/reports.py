@@ -44,6 +44,11 @@ VOTE_BAND_EDGES = (100, 500, 1000)
 VOTE_BAND_LABELS = ("Low", "Medium", "High", "Very High")
 RATING_BAND_EDGES = (4.5, 4.0, 3.5, 3.0)
 RATING_BAND_LABELS = ("Excellent", "Very Good", "Good", "Average", "Poor")
+# Approximate cost for two: upper edges of the price bands and their labels,
+# cheapest first; listings without a cost form the "Unknown" band.
+COST_BAND_EDGES = (300, 600, 1000, 2000)
+COST_BAND_LABELS = ("Under 300", "300-599", "600-999", "1000-1999", "2000 and above")
+UNKNOWN_COST = "Unknown"
 
 
 def rated(listings: DataFrame) -> DataFrame:
@@ -426,6 +431,22 @@ def rating_bands(listings: DataFrame) -> DataFrame:
         band("rate", RATING_BAND_EDGES, RATING_BAND_LABELS, descending=True).alias("rating_category"))
 
 
+def cost_bands(listings: DataFrame) -> DataFrame:
+    """Per band of approximate cost for two: rows, rated rows, exact mean
+    rating of the rated rows and truncated mean votes, cheapest band first.
+    The bands are a fixed handful of groups, so the aggregate is combined
+    map-side and only a few partial rows per task are shuffled."""
+    cost = F.col("approx_cost")
+    label = F.when(cost.isNull(), UNKNOWN_COST).otherwise(band(cost, COST_BAND_EDGES, COST_BAND_LABELS))
+    order = F.array(*[F.lit(x) for x in (*COST_BAND_LABELS, UNKNOWN_COST)])
+    g = listings.groupBy(label.alias("cost_band")).agg(
+        F.count("*").alias("restaurants"), F.count("rate").alias("rated_restaurants"),
+        F.sum(tenths("rate")).alias("_t"), imean_of("votes").alias("avg_votes"))
+    return (g.select("cost_band", "restaurants", "rated_restaurants",
+                     rmean("_t", "rated_restaurants").alias("avg_rating"), "avg_votes")
+            .orderBy(F.array_position(order, F.col("cost_band"))))
+
+
 def _segment(rate_cut: float, votes_cut):
     return quadrant("rate", rate_cut, "votes", votes_cut, SEGMENT_LABELS)
 

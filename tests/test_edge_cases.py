@@ -194,3 +194,19 @@ def test_global_ranks_with_many_copies(spark):
         by_id.setdefault(r.listing_id, set()).add((r.rank_no, r.dense_rank_no))
     assert by_id == {1: {(1, 1)}, 2: {(1, 1)}, 3: {(62, 2)}}
     assert [r.row_number_no for r in got if r.listing_id == 1] == [1]
+
+
+def test_cost_bands(df):
+    got = [tuple(r) for r in R.cost_bands(df).collect()]
+    assert got == [("Under 300", 4, 3, 3.3, 24), ("300-599", 4, 4, 3.575, 575),
+                   ("600-999", 1, 1, 4.5, 1000), ("Unknown", 2, 1, 3.0, 550)]
+
+
+def test_cost_band_edges(spark):
+    costs = [0, 299, 300, 599, 600, 999, 1000, 1999, 2000, 50000, None]
+    rows = [(i, "P", "L", "Cafe", "Thai", "No", "No", None, None, c) for i, c in enumerate(costs)]
+    got = {r.cost_band: r.restaurants for r in R.cost_bands(listings(spark, rows)).collect()}
+    assert got == {"Under 300": 2, "300-599": 2, "600-999": 2, "1000-1999": 2,
+                   "2000 and above": 2, "Unknown": 1}
+    assert all(r.avg_rating is None and r.avg_votes is None
+               for r in R.cost_bands(listings(spark, rows)).collect())

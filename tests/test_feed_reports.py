@@ -15,7 +15,7 @@ from dinestat.schema import RAW_FEED_SCHEMA, RAW_FIELDS
 
 from .compare import differences, duckdb_views
 
-JOBS = ["feed_delivery_report", "current_feed_lines", "unique_listings"]
+JOBS = ["feed_delivery_report", "current_feed_lines", "unique_listings", "feed_lateness_by_day"]
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -78,3 +78,28 @@ def test_unique_listings_collapse_copies(spark, odd_dir):
     assert listings.groupBy("listing_id").count().where(F.col("count") > 1).count() == 0
     raw = spark.read.parquet(f"{odd_dir}/restaurant_listings.parquet")
     assert listings.count() == raw.select("listing_id").distinct().count()
+
+
+def test_lateness_by_day_by_hand(feed):
+    rows = {r.drop_day: r for r in feed_reports.feed_lateness_by_day(feed).collect()}
+    day = rows[dt.date(2026, 4, 7)]
+    assert (day.files, day.loads, day.redeliveries, day.avg_days_late, day.max_days_late, day.lines) == \
+        (1, 2, 1, 1.0, 2, 5)
+    undated = rows[None]
+    assert (undated.files, undated.loads, undated.redeliveries, undated.lines) == (1, 1, 0, 1)
+    assert undated.avg_days_late is None and undated.max_days_late is None
+
+
+@pytest.mark.parametrize("name", ["clean_listing_feed", "clean_current_feed"])
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_cleaned_feed_matches_sql(spark, request, scratch, name, folder):
+    data_dir = request.getfixturevalue(folder)
+    typed = getattr(jobs, name)(spark, data_dir, out_dir=f"{scratch}/{name}")
+    con = duckdb_views(data_dir)
+    assert differences(typed.drop("listing_id"), reference_sql(f"{name}_columns"), con) == []
+
+
+def test_current_feed_counts_each_line_once(spark, small_dir, scratch):
+    typed = jobs.clean_current_feed(spark, small_dir, out_dir=f"{scratch}/current")
+    feed = spark.read.parquet(f"{small_dir}/listing_feed.parquet")
+    assert typed.count() == feed.select("source_file", "line_no").distinct().count()
