@@ -235,6 +235,10 @@ def cost_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, rated rows, mean rating and mean votes per band of cost for two."""
     return reports.cost_bands(read_listings(spark, data_dir))
 
+def cuisine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, rated rows, mean rating and mean votes per single cuisine."""
+    return reports.cuisine_counts(read_listings(spark, data_dir))
+
 def performance_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rated row placed in one of four rating/reach segments."""
     return reports.performance_segments(read_listings(spark, data_dir))

@@ -527,6 +527,23 @@ def top_cuisine(listings: DataFrame) -> DataFrame:
                               drop_null_category=True).select("location", "cuisines", "total_votes")
 
 
+def cuisine_counts(listings: DataFrame) -> DataFrame:
+    """Per single cuisine: rows listing it, rated rows, exact mean rating and
+    truncated mean votes, most listed first. A cuisine string is split on
+    commas and trimmed; a cuisine named twice in one string counts once, and
+    empty pieces are dropped. The split explodes each row in its own task and
+    the aggregate is combined map-side before the shuffle."""
+    names = F.array_distinct(F.transform(F.split("cuisines", ","), lambda x: F.trim(x)))
+    pieces = (listings.select(F.explode(names).alias("cuisine"), "rate", "votes")
+              .where(F.col("cuisine") != ""))
+    g = pieces.groupBy("cuisine").agg(
+        F.count("*").alias("restaurants"), F.count("rate").alias("rated_restaurants"),
+        F.sum(tenths("rate")).alias("_t"), imean_of("votes").alias("avg_votes"))
+    return (g.select("cuisine", "restaurants", "rated_restaurants",
+                     rmean("_t", "rated_restaurants").alias("avg_rating"), "avg_votes")
+            .orderBy(F.col("restaurants").desc(), F.col("cuisine").asc()))
+
+
 def _rated_location_stats(listings: DataFrame) -> DataFrame:
     return rated(listings).groupBy("location").agg(
         F.sum(tenths("rate")).alias("_t"), F.count("rate").alias("_n"),

@@ -210,3 +210,17 @@ def test_cost_band_edges(spark):
                    "2000 and above": 2, "Unknown": 1}
     assert all(r.avg_rating is None and r.avg_votes is None
                for r in R.cost_bands(listings(spark, rows)).collect())
+
+
+def test_cuisine_counts(df):
+    got = {r.cuisine: tuple(r)[1:] for r in R.cuisine_counts(df).collect()}
+    # Thai: ids 1-4 and 6-8; Greek: ids 1-2; Grill: ids 9-10; Bakery: id 11.
+    assert got == {"Thai": (7, 7, 253 / 70, 400), "Greek": (2, 2, 4.2, 1000),
+                   "Grill": (2, 2, 3.2, 300), "Bakery": (1, 0, None, 999)}
+
+
+def test_cuisine_pieces_trimmed_and_counted_once(spark):
+    rows = [(1, "P", "L", "Cafe", " Thai ,Thai, ,Greek", "No", "No", 4.0, 10, 100),
+            (2, "Q", "L", "Cafe", "", "No", "No", 3.0, 20, 100)]
+    got = [tuple(r) for r in R.cuisine_counts(listings(spark, rows)).collect()]
+    assert got == [("Greek", 1, 1, 4.0, 10), ("Thai", 1, 1, 4.0, 10)]
