@@ -1,6 +1,7 @@
 """Properties on generated listings: distributed ranks and neighbours equal
-Spark's own window functions, repartitioning changes nothing, and shares
-add up. Generated rows are small and full of ties and NULLs."""
+Spark's own window functions, repartitioning changes nothing, shares add
+up, and cost bands and cuisine counts equal a count in plain Python.
+Generated rows are small and full of ties and NULLs."""
 
 from __future__ import annotations
 
@@ -101,3 +102,46 @@ def test_segment_counts_add_up(spark, rows):
     df = build(spark, rows)
     total = sum(r.restaurant_count for r in R.segment_shares(df).collect())
     assert total == df.where(F.col("rate").isNotNull()).count()
+
+
+priced_row = st.tuples(
+    st.one_of(st.none(), st.sampled_from([0, 299, 300, 650, 1000, 1999, 2000, 4500])),
+    st.one_of(st.none(), st.sampled_from(["Thai", "Thai, Greek", " Greek ,Thai,Thai", "", " , Cafe"])),
+    st.one_of(st.none(), st.integers(20, 50).map(lambda t: t / 10)),
+    st.one_of(st.none(), st.sampled_from([0, 5, 10, 999, 1000])),
+)
+
+
+def _expected(groups):
+    out = {}
+    for key, members in groups.items():
+        rates = [r for r, _ in members if r is not None]
+        votes = [v for _, v in members if v is not None]
+        out[key] = (len(members), len(rates),
+                    sum(round(r * 10) for r in rates) / (10 * len(rates)) if rates else None,
+                    sum(votes) // len(votes) if votes else None)
+    return out
+
+
+def _cost_band(cost):
+    if cost is None:
+        return "Unknown"
+    for edge, label in zip(R.COST_BAND_EDGES, R.COST_BAND_LABELS):
+        if cost < edge:
+            return label
+    return R.COST_BAND_LABELS[-1]
+
+
+@SETTINGS
+@given(rows=st.lists(priced_row, min_size=0, max_size=40))
+def test_cost_bands_and_cuisines_equal_brute_force(spark, rows):
+    data = [(i, "P", "L", "Cafe", cuisines, "No", "No", rate, votes, cost, "Dining")
+            for i, (cost, cuisines, rate, votes) in enumerate(rows)]
+    df = spark.createDataFrame(data, LISTING_SCHEMA)
+    bands, cuisines = {}, {}
+    for cost, text, rate, votes in rows:
+        bands.setdefault(_cost_band(cost), []).append((rate, votes))
+        for piece in {p.strip(" ") for p in (text or "").split(",")} - {""}:
+            cuisines.setdefault(piece, []).append((rate, votes))
+    assert {r.cost_band: tuple(r)[1:] for r in R.cost_bands(df).collect()} == _expected(bands)
+    assert {r.cuisine: tuple(r)[1:] for r in R.cuisine_counts(df).collect()} == _expected(cuisines)
