@@ -9,9 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import read_table
+from .embedding_groups import embedding_groups
 from .simhash_groups import simhash_groups
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its SimHash fingerprint and near-duplicate group."""
     return simhash_groups(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its links and near-duplicate group."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"))
