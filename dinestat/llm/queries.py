@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import read_table
+from .decontamination import find_benchmark_passages
 from .embedding_groups import embedding_groups
 from .simhash_groups import simhash_groups
 
@@ -21,3 +22,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding with its links and near-duplicate group."""
     return embedding_groups(read_table(spark, data_dir, "embeddings"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the words it shares with benchmark items."""
+    return find_benchmark_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
