@@ -6,12 +6,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .decontamination import find_benchmark_passages
 from .embedding_groups import embedding_groups
+from .quality import score_quality
 from .simhash_groups import simhash_groups
+from .toxicity import score_toxicity
+
+TOXIC_FROM = 0.7
+GOOD_FROM = 0.3
+
+
+def _fold(parts: int) -> Column:
+    """A document's fold: the CRC32 of its id, written as text, modulo ``parts``."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,3 +38,19 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the words it shares with benchmark items."""
     return find_benchmark_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity; one fold of three is held out of learning."""
+    labels = read_table(spark, data_dir, "labels").where(_fold(3) != 1)
+    scores = score_toxicity(read_table(spark, data_dir, "documents"), labels)
+    return scores.select("doc_id", (_fold(3) == 1).alias("held_out"), "score",
+                         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality; one fold of five is held out of learning."""
+    labels = read_table(spark, data_dir, "labels").where(_fold(5) != 0)
+    scores = score_quality(read_table(spark, data_dir, "documents"), labels)
+    return scores.select("doc_id", (_fold(5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
