@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.joins import materialize
+from .carried import carried
 from .text_arrays import byte_class, combine, fold_table, hash_words, text_runs, word_bounds
 
 WINDOW_WORDS = 13
@@ -136,6 +137,9 @@ def _extend(text: np.ndarray, start: int, item: np.ndarray, place: int) -> tuple
 _SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType()),
                                    T.StructField("item", T.StringType())]))
 
+_RESULT = [T.StructField("n_hit", T.LongType()), T.StructField("items", T.ArrayType(T.StringType())),
+           T.StructField("items_sha256", T.StringType())]
+
 
 def _mark(passages, schema: T.StructType):
     arrow_spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("item", pa.string())]))
@@ -166,20 +170,22 @@ def _digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 reached = max(reached, end)
             hits.append(hit)
             items.append(sorted({s["item"] for s in spans}))
-        yield pa.RecordBatch.from_pydict({
-            "id": batch.column("id"), "n_words": batch.column("n_words"), "n_hit": pa.array(hits, pa.int64()),
+        passed = {n: batch.column(n) for n in batch.schema.names if n != "spans"}
+        yield pa.RecordBatch.from_pydict(passed | {
+            "n_hit": pa.array(hits, pa.int64()),
             "items": pa.array(items, pa.list_(pa.string())),
             "items_sha256": pa.array([hashlib.sha256(",".join(i).encode()).hexdigest() for i in items], pa.string())})
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                             item_col: str = "item_id", item_text_col: str = "text",
-                            min_share: float = 0.05) -> DataFrame:
+                            min_share: float = 0.05, keep: Sequence[str] = ()) -> DataFrame:
     """One row per document: its id, ``n_words``, ``n_hit`` (words inside a
     passage of ``WINDOW_WORDS`` words that a benchmark item holds too),
     ``n_items``, ``items`` (their ids as sorted text), ``items_sha256`` of
     those ids joined by commas, and ``contaminated``: hit words make up at
-    least ``min_share`` of the document.
+    least ``min_share`` of the document. ``kept`` holds the columns named in
+    ``keep`` as a struct, if there are any.
 
     Letters A-Z match in either case. An item with fewer words is one passage
     as a whole. Null and empty texts have no words on either side; an item
@@ -193,18 +199,20 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, *, id_col: st
         F.col("item").isNotNull() & (F.length("text") > 0))
     blocks = 1 + int(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
-                       F.array().cast(_SPANS).alias("spans"))
+                       F.array().cast(_SPANS).alias("spans"), *carried(keep))
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).toArrow()
         passages = spark.sparkContext.broadcast(Passages(part.column("item").to_pylist(), part.column("text")))
         last = block == blocks - 1
-        kept = T.StructType([f for f in rows.schema.fields if f.name == "id" or f.name == "text" and not last])
-        out = T.StructType([*kept.fields, T.StructField("n_words", T.LongType()), T.StructField("spans", _SPANS)])
-        rows = rows.select("id", "text", "spans").mapInArrow(_mark(passages, kept), out)
-        rows = rows if last else materialize(rows, "passages")
-    kind = docs.schema[id_col].dataType.simpleString()
+        passed = T.StructType([f for f in rows.schema.fields if f.name in ("id", "kept") or f.name == "text" and not last])
+        mark, counted = _mark(passages, passed), [*passed.fields, T.StructField("n_words", T.LongType())]
+        rows = rows.select("text", "spans", *[n for n in passed.fieldNames() if n != "text"])
+        if last:
+            rows = rows.mapInArrow(lambda batches, mark=mark: _digest(mark(batches)), T.StructType([*counted, *_RESULT]))
+        else:
+            rows = materialize(rows.mapInArrow(mark, T.StructType([*counted, T.StructField("spans", _SPANS)])), "passages")
     hit = F.col("n_hit")
-    return rows.mapInArrow(
-        _digest, f"id {kind}, n_words long, n_hit long, items array<string>, items_sha256 string").select(
+    return rows.select(
         F.col("id").alias(id_col), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), "items_sha256",
-        ((hit > 0) & (hit >= F.lit(min_share).cast("decimal(9,6)") * F.col("n_words"))).alias("contaminated"), "items")
+        ((hit > 0) & (hit >= F.lit(min_share).cast("decimal(9,6)") * F.col("n_words"))).alias("contaminated"), "items",
+        *(["kept"] if keep else []))

@@ -3,12 +3,15 @@ applying its weights to every text."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from .carried import carried
 
 FEATURE_BITS = 20
 
@@ -57,13 +60,15 @@ def fit_weights(docs: DataFrame, labels: DataFrame, *, id_col: str, text_col: st
 
 
 def score_texts(docs: DataFrame, *, id_col: str, text_col: str, features: Features, weights: np.ndarray,
-                to_score: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """The id and ``score`` of every row. ``to_score`` gets, for each text, the
+                to_score: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray],
+                keep: Sequence[str] = ()) -> DataFrame:
+    """The id and ``score`` of every row, and the columns in ``keep`` as the struct ``kept``. ``to_score`` gets, for each text, the
     sum of the weights of its distinct features, the number of features it
     has, and the constant terms."""
     at = np.flatnonzero(weights)
     shared = docs.sparkSession.sparkContext.broadcast((at, weights[at], len(weights)))
-    kind = docs.schema[id_col].dataType.simpleString()
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), *carried(keep))
+    passed = [f for f in rows.schema.fields if f.name != "text"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, values, size = shared.value
@@ -78,10 +83,10 @@ def score_texts(docs: DataFrame, *, id_col: str, text_col: str, features: Featur
                 sums = np.bincount(pairs >> FEATURE_BITS, weights[pairs & ((1 << FEATURE_BITS) - 1)], minlength=n)
                 counts = np.bincount(pairs >> FEATURE_BITS, minlength=n)
                 scores[first:first + n] = to_score(sums, counts, weights[1 << FEATURE_BITS:])
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(scores)], ["id", "score"])
+            yield pa.RecordBatch.from_pydict({f.name: batch.column(f.name) for f in passed} | {"score": pa.array(scores)})
 
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
-        run, f"id {kind}, score double").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(run, T.StructType([*passed, T.StructField("score", T.DoubleType())])).withColumnRenamed(
+        "id", id_col)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

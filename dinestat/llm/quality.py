@@ -7,7 +7,7 @@ hinge-loss model is fitted to that by dual coordinate descent.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -111,9 +111,11 @@ def _to_score(sums: np.ndarray, counts: np.ndarray, constants: np.ndarray) -> np
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-                  label_col: str = "quality", max_examples: int = MAX_EXAMPLES) -> DataFrame:
-    """The id and ``score`` (0 to 1, higher means likelier good) of every row
-    of ``docs``, learned from the rows that ``labels`` marks 1 or 0.
+                  label_col: str = "quality", max_examples: int = MAX_EXAMPLES,
+                  keep: Sequence[str] = ()) -> DataFrame:
+    """The id and ``score`` (0 to 1, higher means likelier good) of every
+    row of ``docs``, learned from the rows that ``labels`` marks 1 or 0, and the
+    columns in ``keep`` as the struct ``kept``.
 
     Null and empty texts get the score of no evidence. Copies get equal
     scores. At most ``max_examples`` labelled rows are learned from; with no
@@ -122,4 +124,4 @@ def score_quality(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
     weights = fit_weights(docs, labels, id_col=id_col, text_col=text_col, label_col=label_col,
                           max_examples=max_examples, features=token_features, fit=fit_support_vectors)
     return score_texts(docs, id_col=id_col, text_col=text_col, features=token_features, weights=weights,
-                       to_score=_to_score)
+                       to_score=_to_score, keep=keep)

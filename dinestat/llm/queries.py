@@ -12,12 +12,19 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .decontamination import find_benchmark_passages
 from .embedding_groups import embedding_groups
+from .language import identify_languages
+from .licences import find_licences
+from .mixing import cycled_weights, mix_sources
 from .quality import score_quality
+from .secrets import find_secrets
+from .sharding import shard_documents
 from .simhash_groups import simhash_groups
 from .toxicity import score_toxicity
 
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.3
+SOURCE_WEIGHTS = (1, 2, 3)
+SHARDS = 16
 
 
 def _fold(parts: int) -> Column:
@@ -54,3 +61,34 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = score_quality(read_table(spark, data_dir, "documents"), labels)
     return scores.select("doc_id", (_fold(5) == 0).alias("held_out"), "score",
                          (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with how many of its words a mix of all sources takes."""
+    docs = read_table(spark, data_dir, "documents")
+    return mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHTS))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the licences that its sentences show."""
+    return find_licences(read_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language; one fold of five is held out of learning."""
+    docs = read_table(spark, data_dir, "documents")
+    found = identify_languages(docs, docs.where(_fold(5) != 0))
+    return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score", "cross_entropy", "unlike")
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard and slot. The shards are balanced by bytes, and
+    a further shard would move documents, so ``grown_shard`` is null."""
+    return shard_documents(read_table(spark, data_dir, "documents"), SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's credentials, told apart by how many sources hold them."""
+    return find_secrets(read_table(spark, data_dir, "documents"))

@@ -40,7 +40,7 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     if not words:
         return 0
     line = b" ".join(words)
-    ends = np.cumsum([len(w) + 1 for w in words]) - 1
+    ends = np.append(np.flatnonzero(np.frombuffer(line, "u1") == 32), len(line))
     starts = np.append(0, ends[:-1] + 1)
     last = ends[min(shingle_words, len(words)) - 1:]
     spans = zip(starts[:len(last)].tolist(), last.tolist())

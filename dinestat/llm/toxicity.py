@@ -7,7 +7,7 @@ leaves most of them at zero, so the model that travels to the tasks is small.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -60,9 +60,11 @@ def fit_ftrl(examples: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic", max_examples: int = MAX_EXAMPLES) -> DataFrame:
+                   label_col: str = "toxic", max_examples: int = MAX_EXAMPLES,
+                  keep: Sequence[str] = ()) -> DataFrame:
     """The id and ``score`` (0 to 1, higher means likelier toxic) of every
-    row of ``docs``, learned from the rows that ``labels`` marks 1 or 0.
+    row of ``docs``, learned from the rows that ``labels`` marks 1 or 0, and the
+    columns in ``keep`` as the struct ``kept``.
 
     Null, empty and wordless texts get the score of no evidence. Copies get
     equal scores. At most ``max_examples`` labelled rows are learned from; with
@@ -71,4 +73,4 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id"
     weights = fit_weights(docs, labels, id_col=id_col, text_col=text_col, label_col=label_col,
                           max_examples=max_examples, features=word_features, fit=fit_ftrl)
     return score_texts(docs, id_col=id_col, text_col=text_col, features=word_features, weights=weights,
-                       to_score=lambda sums, counts, constant: sigmoid(sums + constant[0]))
+                       to_score=lambda sums, counts, constant: sigmoid(sums + constant[0]), keep=keep)
