@@ -1,7 +1,7 @@
 """Toxicity scores by online logistic regression over word combinations.
 
-Single words, neighbouring words and words with one between them are hashed
-to feature numbers. FTRL-proximal learning gives every weight its own rate and
+Single words, their stems, neighbouring words and words with one between them
+are hashed to feature numbers. FTRL-proximal learning gives every weight its own rate and
 leaves most of them at zero, so the model that travels to the tasks is small.
 """
 
@@ -17,15 +17,18 @@ from .labelled_texts import FEATURE_BITS, feature_numbers, fit_weights, score_te
 from .text_arrays import byte_class, fold_table, grams, hash_words, text_runs, word_bounds
 
 MAX_EXAMPLES = 8000
-ALPHA, BETA, L1, L2 = 0.3, 1.0, 2.0, 1.0
+ALPHA, BETA, L1, L2 = 1.0, 1.0, 10.0, 1.0
 PASSES = 4
+# Bytes of a longer word that stand for all its endings.
+STEMS = (4, 6, 8)
+_STEM = np.uint64(0x9E3779B97F4A7C15)
 
 _FOLD = fold_table()
 _WORD = byte_class((48, 57), (97, 122), (128, 255))
 
 
 def word_features(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Words, pairs of neighbours, and pairs with a word between them."""
+    """Words, their stems, pairs of neighbours, and pairs with a word between them."""
     for first, data, at in text_runs(texts):
         data = _FOLD[data]
         starts, ends, at = word_bounds(data, at, _WORD)
@@ -33,13 +36,16 @@ def word_features(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nd
         text = np.repeat(np.arange(len(at) - 1), np.diff(at))
         pairs, skips = grams(words, at, (1,)), grams(words, at, (2,))
         skipped = pairs[0].dtype.type(0x5851F42D4C957F2D)
-        yield (first, len(at) - 1, np.concatenate([text, text[pairs[1]], text[skips[1]]]),
-               feature_numbers(np.concatenate([words, pairs[0], skips[0] * skipped])))
+        longer = [np.flatnonzero(ends - starts > n) for n in STEMS]
+        stems = [hash_words(data, starts[at], starts[at] + n) * _STEM for at, n in zip(longer, STEMS)]
+        yield (first, len(at) - 1, np.concatenate([text, text[pairs[1]], text[skips[1]], *[text[at] for at in longer]]),
+               feature_numbers(np.concatenate([words, pairs[0], skips[0] * skipped, *stems])))
 
 
 def fit_ftrl(examples: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """FTRL-proximal logistic regression; the constant term comes last and
-    has no L1 penalty."""
+    has no L1 penalty. Both classes weigh the same in total, so that a score
+    doesn't depend on how rare toxic texts are."""
     n_features = 1 << FEATURE_BITS
     z, n = np.zeros(n_features + 1), np.zeros(n_features + 1)
 
@@ -49,10 +55,11 @@ def fit_ftrl(examples: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
         return -np.sign(own) * np.maximum(np.abs(own) - free, 0) / ((BETA + np.sqrt(n[at])) / ALPHA + L2)
 
     examples = [np.append(e, n_features) for e in examples]
+    weight = len(labels) / (2 * np.bincount(labels, minlength=2))
     for _ in range(PASSES):
         for at, label in zip(examples, labels):
             w = weights(at)
-            slope = sigmoid(w.sum()) - label
+            slope = (sigmoid(w.sum()) - label) * weight[label]
             grown = np.sqrt(n[at] + slope * slope)
             z[at] += slope - (grown - np.sqrt(n[at])) / ALPHA * w
             n[at] += slope * slope
@@ -61,7 +68,7 @@ def fit_ftrl(examples: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                    label_col: str = "toxic", max_examples: int = MAX_EXAMPLES,
-                  keep: Sequence[str] = ()) -> DataFrame:
+                   keep: Sequence[str] = ()) -> DataFrame:
     """The id and ``score`` (0 to 1, higher means likelier toxic) of every
     row of ``docs``, learned from the rows that ``labels`` marks 1 or 0, and the
     columns in ``keep`` as the struct ``kept``.
