@@ -13,9 +13,9 @@ from .measures import _col
 
 # A rating: one digit, an optional '.digit', optionally '/5' with blanks
 # allowed around the slash. Values outside 0..5 are rejected afterwards.
-RATING_PATTERN = r"^([0-9](\.[0-9])?) *(/ *5)?$"
+RATING_PATTERN = r"^([0-9](\.[0-9])?) *(/ *5)?\z"
 # A count: plain digits, or digits grouped in thousands by commas.
-COUNT_PATTERN = r"^([0-9]+|[0-9]{1,3}(,[0-9]{3})+)$"
+COUNT_PATTERN = r"^([0-9]+|[0-9]{1,3}(,[0-9]{3})+)\z"
 YES, NO = "Yes", "No"
 
 

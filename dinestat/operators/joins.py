@@ -17,25 +17,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import run_folder
+from ..session import intermediate_folder
 
-# Largest per-key table broadcast after counting it (rows of a few longs).
+# Largest per-key table broadcast after measuring it: rows, and bytes of text.
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_TEXT = 64 << 20
 
 
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Compute ``df`` once into a new Parquet table under the shared
     checkpoint folder and read it back, cutting lineage. One job computes
-    and writes it; later reads (and counts, from file footers) are cheap."""
-    path = run_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    and writes it; later reads (and counts, from file footers) are cheap.
+    Each task writes one file, so file names tell the order of a sort.
+    ``session.drop_intermediates`` removes these tables."""
+    path = intermediate_folder(df.sparkSession, purpose)
+    df.write.option("maxRecordsPerFile", 0).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def measured_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Materialise a derived table and report whether it is small enough to broadcast."""
+    """Materialise a derived table and report whether it is small enough to
+    broadcast, in rows and in bytes of its text columns."""
     snap = materialize(df)
-    return snap, snap.count() <= max_rows
+    text = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in snap.dtypes if kind == "string"]
+    rows, size = snap.agg(F.count("*"), F.coalesce(F.sum(sum(text, F.lit(0))), F.lit(0))).first()
+    return snap, rows <= max_rows and size <= MAX_BROADCAST_TEXT
 
 
 def attach(rows: DataFrame, stats: DataFrame, keys: Sequence[str], *,

@@ -37,12 +37,6 @@ def baseline(df: DataFrame, agg: Column) -> Column:
     return df.agg(agg.alias("value")).scalar()
 
 
-def above_baseline(df: DataFrame, value: str, base: Column) -> DataFrame:
-    """Rows with ``value`` strictly above a baseline; NULL never qualifies,
-    and nothing qualifies when the baseline is NULL."""
-    return df.where(F.col(value) > base)
-
-
 def share_of_total(df: DataFrame, value: str, keys: Sequence[str], *, share_name: str,
                    total_name: str, bounded: bool = False) -> DataFrame:
     """Every row with its group's total of ``value`` and its rounded

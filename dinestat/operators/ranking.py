@@ -30,12 +30,6 @@ def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return out.drop("__rn")
 
 
-def winners_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Every row ranked first in its group; ties all stay."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("__rank", F.rank().over(w)).where(F.col("__rank") == 1).drop("__rank")
-
-
 def value_histogram(df: DataFrame, keys: Sequence[str], value: str, *,
                     tiebreak: str | None = None, extra: Sequence[Column] = ()) -> DataFrame:
     """Distinct ``value``s per group, ordered descending with NULL last.
@@ -58,14 +52,6 @@ def value_histogram(df: DataFrame, keys: Sequence[str], value: str, *,
             .withColumn("_dense", F.row_number().over(w).cast("long")))
 
 
-def rank_in_group(df: DataFrame, keys: Sequence[str], value: str, rank_name: str) -> DataFrame:
-    """Every row with ``1 +`` the rows of its group holding a larger ``value``
-    (NULL lowest; ties share a rank and leave gaps)."""
-    hist = value_histogram(df, keys, value).select(*keys, value, "_above")
-    out = attach(df, hist, [*keys, value])
-    return out.withColumn(rank_name, F.col("_above") + 1).drop("_above")
-
-
 def with_neighbours(df: DataFrame, keys: Sequence[str], value: str, tiebreak: str, *,
                     rank_name: str | None = None, previous_name: str = "previous") -> DataFrame:
     """Every row with the ``value`` of the row just before it in its group,

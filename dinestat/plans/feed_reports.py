@@ -25,11 +25,13 @@ def feed_delivery_report(feed: DataFrame) -> DataFrame:
     loads = feed.groupBy("source_file", "loaded_at").agg(
         F.count("*").alias("lines"), F.count_distinct("line_no").alias("distinct_lines"))
     drop_day = F.try_to_date(F.regexp_extract("source_file", DROP_DAY_PATTERN, 1), "yyyy-MM-dd")
+    # The day in UTC, as in the paths, whatever the session's time zone.
+    loaded_on = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
     per_file = Window.partitionBy("source_file").orderBy("loaded_at")
     return loads.select(
         "source_file", "loaded_at",
         drop_day.alias("drop_day"),
-        F.datediff(F.to_date("loaded_at"), drop_day).cast("long").alias("days_late"),
+        F.datediff(loaded_on, drop_day).cast("long").alias("days_late"),
         F.row_number().over(per_file).cast("long").alias("delivery_number"),
         F.col("lines").cast("long").alias("lines"),
         F.col("distinct_lines").cast("long").alias("distinct_lines"),

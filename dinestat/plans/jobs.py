@@ -9,7 +9,10 @@ cluster) and never remove anything.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ..schema import DASHBOARD_SCHEMA, LISTING_SCHEMA
 from ..session import run_folder
@@ -24,9 +27,10 @@ from .reports import performance_dashboard
 
 def _write_clean(spark: SparkSession, raw: DataFrame, out_dir: str | None, purpose: str) -> DataFrame:
     out_dir = out_dir or run_folder(spark, purpose)
-    write_dataset(clean_listings(raw), out_dir)
+    seen = Observation()
+    write_dataset(clean_listings(raw.observe(seen, F.count(F.lit(1)).alias("rows"))), out_dir)
     typed = read_dataset(spark, out_dir, LISTING_SCHEMA)
-    written, expected = typed.count(), raw.count()
+    written, expected = typed.count(), seen.get["rows"]
     if written != expected:
         raise RuntimeError(f"cleaning wrote {written} rows for {expected} raw rows")
     return typed
@@ -51,10 +55,10 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_listings_table(spark: SparkSession, data_dir: str, database: str = "dinestat",
                             table: str = "listings", location: str | None = None) -> DataFrame:
-    """Save the listings as ``database.table`` and read them back by name."""
-    root = location or run_folder(spark, "catalog")
-    return register_table(read_listings(spark, data_dir), database, table,
-                          location=f"{root}/{table}", database_location=f"{root}/{database}.db")
+    """Save the listings as ``database.table`` and read them back by name. The
+    data lies in ``location``, or in a new folder of the session's warehouse."""
+    root = location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{database}-{uuid.uuid4().hex}"
+    return register_table(read_listings(spark, data_dir), database, table, location=f"{root}/{table}")
 
 
 def export_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None,

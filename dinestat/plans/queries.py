@@ -298,3 +298,13 @@ def location_standouts(spark: SparkSession, data_dir: str) -> DataFrame:
 def performance_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard dataset: every rated row with rank, means, differences, share and segment."""
     return reports.performance_dashboard(read_listings(spark, data_dir))
+
+
+def location_cost_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings and mean rating per location and band of cost, ranked in the band."""
+    return reports.location_cost_value(read_listings(spark, data_dir))
+
+
+def listed_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing categories compared by size, rating, votes, cost and services."""
+    return reports.listed_type_summary(read_listings(spark, data_dir))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..functions.measures import (above_mean, below_mean, imean, imean_of, pct, pct2,
                                   rmean, round_ratio, tenths)
-from ..operators.groups import (dominant_category, flag_count, leading_categories,
+from ..operators.groups import (dominant_category, flag_count, flag_stats, group_summary, leading_categories,
                                 rows_in_top_groups, top_groups)
 from ..operators.joins import attach
 from ..operators.peers import baseline, share_of_total, with_group_stats
@@ -259,10 +259,9 @@ def locations_with_both_services(listings: DataFrame) -> DataFrame:
 
 
 def service_counts(listings: DataFrame) -> DataFrame:
-    return (listings.groupBy("location").agg(
-        flag_count("online_order").alias("online_order_restaurants"),
-        flag_count("book_table").alias("table_booking_restaurants"))
-        .orderBy(F.col("location").asc_nulls_first()))
+    counts = flag_stats(listings, LOCATION, {"online_order_restaurants": "online_order",
+                                             "table_booking_restaurants": "book_table"})
+    return counts.drop("rows").orderBy(F.col("location").asc_nulls_first())
 
 
 def online_over_booking(listings: DataFrame) -> DataFrame:
@@ -431,15 +430,46 @@ def rating_bands(listings: DataFrame) -> DataFrame:
         band("rate", RATING_BAND_EDGES, RATING_BAND_LABELS, descending=True).alias("rating_category"))
 
 
+def _cost_band():
+    cost = F.col("approx_cost")
+    return F.when(cost.isNull(), UNKNOWN_COST).otherwise(band(cost, COST_BAND_EDGES, COST_BAND_LABELS))
+
+
+def location_cost_value(listings: DataFrame) -> DataFrame:
+    """Per location and band of cost for two: rows, rated rows, exact mean
+    rating, and the location's rank by it within the band (NULL without a
+    rating). The rank runs over one row per location and band."""
+    g = group_summary(
+        listings.withColumn("cost_band", F.lower(_cost_band())), ["location", "cost_band"],
+        {"restaurant_count": F.count("*"), "rated_count": F.count("rate"), "_t": F.sum(tenths("rate"))})
+    g = g.withColumn("avg_rating", rmean("_t", "rated_count"))
+    best = F.rank().over(Window.partitionBy("cost_band").orderBy(F.col("avg_rating").desc_nulls_last()))
+    return g.select("location", "cost_band", "restaurant_count", "rated_count", "avg_rating",
+                    F.when(F.col("avg_rating").isNotNull(), best).cast("long").alias("rating_rank"))
+
+
+def listed_type_summary(listings: DataFrame) -> DataFrame:
+    """Per listing category: rows and their share of all, rated rows, exact
+    mean rating, truncated mean votes and cost, and the shares of rows with
+    online ordering and with table booking."""
+    g = group_summary(listings, ["listed_type"], {
+        "restaurant_count": F.count("*"), "rated_count": F.count("rate"), "_t": F.sum(tenths("rate")),
+        "avg_votes": imean_of("votes"), "avg_cost": imean_of("approx_cost"),
+        "_online": flag_count("online_order"), "_booking": flag_count("book_table")})
+    rows = F.col("restaurant_count")
+    return g.select(
+        "listed_type", rows, pct2(rows, F.sum(rows).over(Window.partitionBy())).alias("share_pct"), "rated_count",
+        rmean("_t", "rated_count").alias("avg_rating"), "avg_votes", "avg_cost",
+        pct2("_online", rows).alias("online_pct"), pct2("_booking", rows).alias("booking_pct"))
+
+
 def cost_bands(listings: DataFrame) -> DataFrame:
     """Per band of approximate cost for two: rows, rated rows, exact mean
     rating of the rated rows and truncated mean votes, cheapest band first.
     The bands are a fixed handful of groups, so the aggregate is combined
     map-side and only a few partial rows per task are shuffled."""
-    cost = F.col("approx_cost")
-    label = F.when(cost.isNull(), UNKNOWN_COST).otherwise(band(cost, COST_BAND_EDGES, COST_BAND_LABELS))
     order = F.array(*[F.lit(x) for x in (*COST_BAND_LABELS, UNKNOWN_COST)])
-    g = listings.groupBy(label.alias("cost_band")).agg(
+    g = listings.groupBy(_cost_band().alias("cost_band")).agg(
         F.count("*").alias("restaurants"), F.count("rate").alias("rated_restaurants"),
         F.sum(tenths("rate")).alias("_t"), imean_of("votes").alias("avg_votes"))
     return (g.select("cost_band", "restaurants", "rated_restaurants",
@@ -561,11 +591,15 @@ def above_both_location_avgs(listings: DataFrame) -> DataFrame:
 
 
 def outperformer_share(listings: DataFrame) -> DataFrame:
-    r = rated(listings)
-    out = attach(r, _rated_location_stats(listings), LOCATION)
-    g = out.groupBy("location").agg(
-        F.count("*").alias("total_restaurants"),
-        F.count_if(tenths("rate") * F.col("_n") > F.col("_t")).alias("above_average_restaurants"))
+    """Ratings have one decimal, so the number of listings per location and
+    rating holds all that this report needs, in one scan."""
+    ratings = rated(listings).groupBy("location", tenths("rate").alias("_rate")).agg(F.count("*").alias("_n"))
+    own = Window.partitionBy("location")
+    ratings = ratings.select("location", "_rate", "_n", F.sum("_n").over(own).alias("_all"),
+                             F.sum(F.col("_rate") * F.col("_n")).over(own).alias("_sum"))
+    above = F.when(F.col("_rate") * F.col("_all") > F.col("_sum"), F.col("_n")).otherwise(0)
+    g = ratings.groupBy("location").agg(F.sum("_n").alias("total_restaurants"),
+                                        F.sum(above).alias("above_average_restaurants"))
     return (g.withColumn("above_average_pct", pct2("above_average_restaurants", "total_restaurants"))
             .orderBy(*_group_order("above_average_pct")))
 

@@ -38,6 +38,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_intermediates: list[str] = []
+
+
+def intermediate_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder for a table that only serves later steps; it goes with
+    ``drop_intermediates``."""
+    _intermediates.append(run_folder(spark, purpose))
+    return _intermediates[-1]
+
+
+def drop_intermediates(spark: SparkSession) -> int:
+    """Remove the intermediate tables that this process has written so far,
+    and return their number. Call it once the results that were built on them
+    are written; DataFrames that still read them fail afterwards."""
+    dropped = 0
+    while _intermediates:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_intermediates.pop())
+        dropped += bool(path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True))
+    return dropped
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark)}/dinestat-{purpose}-{uuid.uuid4().hex}"

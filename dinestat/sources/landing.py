@@ -19,11 +19,11 @@ columns; an absent column is NULL. Nothing is trimmed or converted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.joins import attach
+from ..operators.joins import attach, materialize
 from ..schema import RAW_FEED_COLUMNS, RAW_FIELDS
 
 # The text landing table: one row per physical line, plus the folder keys.
@@ -54,9 +54,6 @@ HEADER_NAMES = {
 EXPORT_HEADER = ["name", "online_order", "book_table", "rate", "votes",
                  "approx_cost(for two people)", "listed_in(type)", "location", "rest_type", "cuisines"]
 
-# Widest header a delivered file may have.
-MAX_FIELDS = 64
-_WIDE = ", ".join(f"c{i} string" for i in range(MAX_FIELDS))
 # The NUL character never occurs in the feed; as the null marker it makes
 # only a truly empty field NULL and keeps a quoted "" as the empty string.
 CSV_READ_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "nullValue": "\u0000",
@@ -66,20 +63,16 @@ CSV_WRITE_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "nullValue": "",
                      "ignoreTrailingWhiteSpace": "false"}
 
 
-def _with_fields(df: DataFrame, line: str, name: str) -> DataFrame:
-    """Add ``name``, the array of CSV fields of ``line``. The line is parsed
-    once, in its own projection, and the fields are read from the result."""
-    parsed = df.withColumn("__parsed", F.from_csv(F.col(line), _WIDE, CSV_READ_OPTIONS))
-    fields = F.array(*[F.col("__parsed").getField(f"c{i}") for i in range(MAX_FIELDS)])
+def _with_fields(df: DataFrame, line: str, name: str, width: int) -> DataFrame:
+    """Add ``name``, the array of the first ``width`` CSV fields of ``line``.
+    The line is parsed once, in its own projection, and the fields are read
+    from the result."""
+    wide = ", ".join(f"c{i} string" for i in range(width))
+    parsed = df.withColumn("__parsed", F.from_csv(F.col(line), wide, CSV_READ_OPTIONS))
+    fields = F.array(*[F.col("__parsed").getField(f"c{i}") for i in range(width)])
     return parsed.withColumn(name, fields).drop("__parsed")
 
 
-def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The landing zone as a batch of text lines with file metadata."""
-    return (spark.read.schema(LANDING_SCHEMA).format("text").load(landing_dir)
-            .select("*", "_metadata"))
-
-
 def number_lines(lines: DataFrame) -> DataFrame:
     """Add ``_path`` and ``line_no`` (1-based physical line within its file).
 
@@ -108,15 +101,20 @@ def parse_landed_lines(lines: DataFrame) -> DataFrame:
     """Raw feed rows from landed text lines (see the module docstring).
 
     ``lines`` has the landing columns and ``_metadata``. Header positions
-    are read once per file and joined back (a table of one row per file).
+    are read once per file and joined back (a table of one row per file), and
+    lines are parsed as wide as the widest header. The numbered lines are
+    written out first, so that the files are not read again for each step.
     """
-    numbered = number_lines(lines).withColumn("value", F.regexp_replace("value", "\r$", ""))
-    headers = _with_fields(numbered.where(F.col("line_no") == 1), "value", "_header")
+    numbered = materialize(number_lines(lines).withColumn("value", F.regexp_replace("value", "\r$", "")), "feed-lines")
+    headers = numbered.where(F.col("line_no") == 1)
+    # A header has at most one field more than it has commas.
+    width = 1 + (headers.agg(F.max(F.regexp_count("value", F.lit(",")))).first()[0] or 0)
+    headers = _with_fields(headers, "value", "_header", width)
     mapping = F.create_map(*[x for k, v in HEADER_NAMES.items() for x in (F.lit(k), F.lit(v))])
     headers = headers.select(
         "_path", F.transform("_header", lambda h: F.try_element_at(mapping, F.trim(h))).alias("_cols"))
     data = numbered.where((F.col("line_no") > 1) & (F.col("value") != ""))
-    data = _with_fields(attach(data, headers, ["_path"], null_safe=False), "value", "_values")
+    data = _with_fields(attach(data, headers, ["_path"], null_safe=False), "value", "_values", width)
     values = F.col("_values")
     out = data.select(
         "source_file", "line_no", F.timestamp_micros("load_ts").alias("loaded_at"),

@@ -29,20 +29,18 @@ def read_dataset(spark: SparkSession, out_dir: str, schema: StructType,
     type-inferred)."""
     if fmt == "csv":
         opts = {k: v for k, v in CSV_READ_OPTIONS.items() if k != "mode"}
-        df = spark.read.schema(schema).options(header="true", **opts).csv(out_dir)
+        df = spark.read.schema(schema).options(header="true", multiLine="true", **opts).csv(out_dir)
     else:
         df = spark.read.schema(schema).parquet(out_dir)
     return df.select(*schema.fieldNames())
 
 
-def register_table(df: DataFrame, database: str, table: str, location: str,
-                   database_location: str | None = None) -> DataFrame:
+def register_table(df: DataFrame, database: str, table: str, location: str) -> DataFrame:
     """Save ``df`` as table ``database.table`` stored at ``location``,
     creating the database if it is missing and replacing the table's
     earlier content; return the table as read back by name."""
     spark = df.sparkSession
-    db_clause = f" LOCATION '{database_location}'" if database_location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{db_clause}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     name = f"`{database}`.`{table}`"
     df.write.mode("overwrite").option("path", location).saveAsTable(name)
     return spark.table(name)

@@ -17,6 +17,9 @@ from ..sources.landing import LANDING_SCHEMA, parse_landed_lines
 
 # Files per micro-batch; a file is never split across batches.
 MAX_FILES_PER_BATCH = 1000
+# Spark skips files much older than the newest one it has seen (a week, unless
+# told otherwise). Late deliveries may keep old timestamps, so none is too old.
+MAX_FILE_AGE = "36500d"
 
 
 def land_batch(raw_dir: str):
@@ -33,6 +36,7 @@ def land_feed(spark: SparkSession, landing_dir: str, raw_dir: str, checkpoint_di
     ``wait`` it has already finished."""
     stream = (spark.readStream.schema(LANDING_SCHEMA).format("text")
               .option("maxFilesPerTrigger", max_files_per_batch)
+              .option("maxFileAge", MAX_FILE_AGE)
               .load(landing_dir).select("*", "_metadata"))
     query = (stream.writeStream.foreachBatch(land_batch(raw_dir))
              .option("checkpointLocation", checkpoint_dir)

@@ -224,3 +224,44 @@ def test_cuisine_pieces_trimmed_and_counted_once(spark):
             (2, "Q", "L", "Cafe", "", "No", "No", 3.0, 20, 100)]
     got = [tuple(r) for r in R.cuisine_counts(listings(spark, rows)).collect()]
     assert got == [("Greek", 1, 1, 4.0, 10), ("Thai", 1, 1, 4.0, 10)]
+
+
+# Worked out by hand from ROWS, as the first columns of each report.
+KNOWN = {
+    "total_restaurants": [(11,)],
+    "count_by_location": [("BTM", 5), ("Zero", 3), (None, 2), ("Solo", 1)],
+    "top_locations_by_count": [("BTM", 5), ("Zero", 3), (None, 2), ("Solo", 1)],
+    "location_market_share": [("BTM", 5, 45.45), ("Zero", 3, 27.27), (None, 2, 18.18), ("Solo", 1, 9.09)],
+    "max_votes_by_location": [("BTM", 1000), ("Solo", 999), (None, 500), ("Zero", 0)],
+    "top_locations_by_votes": [("BTM", 2900), ("Solo", 999), (None, 600), ("Zero", 0)],
+    "location_engagement": [("BTM", 5, 2900, 580), ("Solo", 1, 999, 999), (None, 2, 600, 300), ("Zero", 3, 0, 0)],
+    "service_counts": [(None, 1, 1), ("BTM", 2, 1), ("Solo", 0, 0), ("Zero", 3, 0)],
+    "online_adoption": [("Zero", 3, 3, 100.0), (None, 2, 1, 50.0), ("BTM", 5, 2, 40.0), ("Solo", 1, 0, 0.0)],
+    "type_averages": [("Cafe", 3.6, 250), ("Bar", 3.5, 400), ("Diner", 103 / 30, 533)],
+    "online_over_booking": [("BTM",), ("Zero",)],
+    "online_low_rated": [("Zero",)],
+    "rating_above_overall": [(1,), (2,), (3,)],
+    "outperformer_share": [(None, 2, 1, 50.0), ("BTM", 4, 3, 75.0), ("Zero", 3, 0, 0.0)],
+}
+
+
+@pytest.mark.parametrize("name", KNOWN)
+def test_known_answers(df, name):
+    want = KNOWN[name]
+    got = [tuple(r)[:len(want[0])] for r in getattr(R, name)(df).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_location_cost_value(df):
+    got = {(r.location, r.cost_band): tuple(r)[2:] for r in R.location_cost_value(df).collect()}
+    assert got["BTM", "300-599"] == (2, 2, 3.95, 1)      # Birch and Cedar
+    assert got[None, "300-599"] == (2, 2, 3.2, 2)
+    assert got["BTM", "under 300"] == (1, 0, None, None)
+    assert got["Zero", "under 300"] == (3, 3, 3.3, 1)
+    assert got["BTM", "unknown"] == (1, 1, 3.0, 1) and got["Solo", "unknown"] == (1, 0, None, None)
+    assert sum(v[0] for v in got.values()) == 11
+
+
+def test_listed_type_summary(df):
+    row = R.listed_type_summary(df).first()
+    assert tuple(row) == ("Dining", 11, 100.0, 9, 317 / 90, 409, 333, 54.55, 18.18)

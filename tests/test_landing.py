@@ -4,6 +4,9 @@ re-sent lines and reruns. All file contents are made up for the tests."""
 from __future__ import annotations
 
 import datetime as dt
+import os
+import pathlib
+import time
 
 from pyspark.sql import functions as F
 
@@ -67,3 +70,23 @@ def test_rerun_lands_nothing_twice(spark, scratch):
     assert raw.count() == 5
     assert raw.groupBy("source_file", "line_no", "loaded_at").count().where(F.col("count") > 1).count() == 1
     assert read_raw_feed(spark, f"{scratch}/raw").count() == 5
+
+
+def test_late_files_land_whatever_their_age(spark, scratch):
+    args = (f"{scratch}/landing", f"{scratch}/raw", f"{scratch}/ckpt")
+    write_landing(spark, args[0], dict(list(FILES.items())[:1]))
+    assert land_listing_feed(spark, *args).count() == 3
+    late = {(1767398400000000, 0, "drops/2025-12-20/c.csv"): [HEADER, "Late,Yes,No,4.0/5,3,200,Cafes,BTM,Bar,Thai"]}
+    write_landing(spark, args[0], late)
+    for path in pathlib.Path(args[0]).rglob("load_ts=1767398400000000/**/*.txt"):
+        os.utime(path, (time.time() - 10 * 86400,) * 2)
+    assert land_listing_feed(spark, *args).where("name = 'Late'").count() == 1
+    assert land_listing_feed(spark, *args).count() == 4
+
+
+def test_columns_are_found_however_wide_the_file_is(spark, scratch):
+    wide = ",".join(f"extra{i}" for i in range(70))
+    files = {(1767225600000000, 0, "drops/2026-01-01/w.csv"): [f"{wide},name,votes", "," * 70 + "Far,12"]}
+    write_landing(spark, f"{scratch}/landing", files)
+    row = land_listing_feed(spark, f"{scratch}/landing", f"{scratch}/raw", f"{scratch}/ckpt").first()
+    assert (row.name, row.votes, row.location) == ("Far", "12", None)

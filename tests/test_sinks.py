@@ -14,6 +14,7 @@ TRICKY = [
     (1, 'Chez "Amber", BTM', "BTM", "Cafe", "Thai", "Yes", "No", 4.1, 120, 300, "Dining"),
     (2, "Trailing ", "BTM", "Bar", "Thai", "No", "No", 3.2, 7, 300, "Dining"),
     (3, "", "BTM", "Bar", None, None, "Yes", 3.9, None, 300, "Dining"),
+    (5, "Two\nlines", "BTM", "Bar", "Thai", "Yes", None, 4.0, 3, None, "Dining"),
     (4, "Café Über", None, "Bar", "Thai", "Yes", None, 4.6, 0, None, "Dining"),
 ]
 
