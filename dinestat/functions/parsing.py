@@ -6,8 +6,10 @@ row. "Blank" means the space character; digits are ASCII digits.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .measures import _col
 
@@ -30,6 +32,17 @@ def is_missing(raw: Column | str) -> Column:
     return F.coalesce(F.trim(_col(raw)) == "", F.lit(True))
 
 
+@F.pandas_udf(T.StringType())
+def _composed(text: pd.Series) -> pd.Series:
+    return text.str.normalize("NFC")
+
+
+def matching_text(raw: Column | str) -> Column:
+    """Text to match names by: letter case, outer blanks and the way an accent
+    is encoded don't count. Spark has no Unicode normalization of its own."""
+    return _composed(F.trim(F.lower(_col(raw))))
+
+
 def clean_flag(raw: Column | str) -> Column:
     """'yes' / 'no' in any case, padded or not, become 'Yes' / 'No'."""
     t = F.lower(F.trim(_col(raw)))

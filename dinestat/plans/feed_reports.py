@@ -7,14 +7,24 @@ give the deduplicated views analysts use before counting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.joins import attach
 from ..operators.ranking import top_n_per_group
+from ..sources.cleaning import clean_listings
 
 # The drop day is the ISO date in the delivered file's path.
 DROP_DAY_PATTERN = r"([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
+# What makes a listing, and the values whose changes its history shows.
+LISTING_KEY = ["name", "location", "listed_type"]
+HISTORY_VALUES = ["rest_type", "cuisines", "online_order", "book_table", "rate", "votes", "approx_cost"]
+
+
+def _drop_day() -> Column:
+    return F.try_to_date(F.regexp_extract("source_file", DROP_DAY_PATTERN, 1), "yyyy-MM-dd")
+
 
 def feed_delivery_report(feed: DataFrame) -> DataFrame:
     """One row per load of a delivered file: its drop day (from the path),
@@ -24,7 +34,7 @@ def feed_delivery_report(feed: DataFrame) -> DataFrame:
     a window over those few rows per file."""
     loads = feed.groupBy("source_file", "loaded_at").agg(
         F.count("*").alias("lines"), F.count_distinct("line_no").alias("distinct_lines"))
-    drop_day = F.try_to_date(F.regexp_extract("source_file", DROP_DAY_PATTERN, 1), "yyyy-MM-dd")
+    drop_day = _drop_day()
     # The day in UTC, as in the paths, whatever the session's time zone.
     loaded_on = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
     per_file = Window.partitionBy("source_file").orderBy("loaded_at")
@@ -67,3 +77,31 @@ def feed_lateness_by_day(feed: DataFrame) -> DataFrame:
         F.max("days_late").alias("max_days_late"),
         F.sum("lines").alias("lines"))
         .orderBy(F.col("drop_day").asc_nulls_last()))
+
+
+def latest_loads(feed: DataFrame) -> DataFrame:
+    """The rows of each file's latest load. A line that a re-delivery left out
+    is gone, unlike in :func:`current_feed_lines`. The latest loads are found
+    map-side and joined back, one row per file."""
+    latest = feed.groupBy("source_file").agg(F.max("loaded_at").alias("latest_load"))
+    return attach(feed, latest, ["source_file"]).where(F.col("loaded_at") == F.col("latest_load")).select(feed.columns)
+
+
+def listing_history(feed: DataFrame) -> DataFrame:
+    """The versions of every listing (name, location and category): its values
+    and the days from which and to which they held, NULL for the version that
+    still holds.
+
+    A file's rows belong to the day in its path, however late it was loaded;
+    rows without a day or without one of the key's values are left out. Of
+    several rows on one day the last by file and line counts. That leaves one
+    row per listing and day before anything is put in order, so a listing that
+    is delivered very often costs no task more than its days.
+    """
+    rows = clean_listings(latest_loads(feed), keep=["source_file", "line_no"]).withColumn(
+        "valid_from", _drop_day()).dropna(subset=[*LISTING_KEY, "valid_from"])
+    days = rows.groupBy(*LISTING_KEY, "valid_from").agg(
+        F.max_by(F.struct(*HISTORY_VALUES), F.struct("source_file", "line_no")).alias("held"))
+    in_order = Window.partitionBy(*LISTING_KEY).orderBy("valid_from")
+    versions = days.withColumn("before", F.lag("held").over(in_order)).where(~F.col("held").eqNullSafe(F.col("before")))
+    return versions.select(*LISTING_KEY, "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"), "held.*")

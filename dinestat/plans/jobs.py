@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from ..schema import DASHBOARD_SCHEMA, LISTING_SCHEMA
 from ..session import run_folder
-from ..sources.cleaning import clean_listings
+from ..operators.joins import materialize
+from ..sources.cleaning import clean_listings, rejected_values
 from ..sources.cleaning import feed_quality_report as _feed_quality_report
 from ..sources.sinks import read_dataset, register_table, write_dataset
 from ..sources.tables import FEED_TABLE, PLAIN_FEED_TABLE, read_listings, read_table
@@ -120,3 +121,26 @@ def clean_current_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
     landed twice in a load are counted once."""
     current = feed_reports.current_feed_lines(read_table(spark, data_dir, FEED_TABLE))
     return _write_clean(spark, current, out_dir, "clean-current-feed")
+
+
+def listing_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The history of every listing over the feed's drop days, written to
+    ``out_dir`` and read back. A rerun over the same feed writes the same."""
+    out_dir = out_dir or run_folder(spark, "listing-history")
+    history = feed_reports.listing_history(read_table(spark, data_dir, FEED_TABLE))
+    write_dataset(history, out_dir)
+    return read_dataset(spark, out_dir, history.schema)
+
+
+def feed_quality_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the latest delivery of each file: typed listings, one per line,
+    go to ``listings`` under ``out_dir``, and the values that cleaning had to
+    blank to ``rejected``, which is returned for the supplier to repair. A
+    value that a later delivery repaired is not in it."""
+    out_dir = out_dir or run_folder(spark, "feed-gate")
+    latest = feed_reports.latest_loads(read_table(spark, data_dir, FEED_TABLE))
+    lines = materialize(latest.dropDuplicates(["source_file", "line_no"]), "feed-lines")
+    write_dataset(clean_listings(lines, keep=["source_file", "line_no"]), f"{out_dir}/listings")
+    rejected = rejected_values(lines)
+    write_dataset(rejected, f"{out_dir}/rejected")
+    return read_dataset(spark, f"{out_dir}/rejected", rejected.schema)

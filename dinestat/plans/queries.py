@@ -308,3 +308,7 @@ def location_cost_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def listed_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing categories compared by size, rating, votes, cost and services."""
     return reports.listed_type_summary(read_listings(spark, data_dir))
+
+def place_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per place: a name in a location, however often it is listed."""
+    return reports.place_directory(read_listings(spark, data_dir))

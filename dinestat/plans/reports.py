@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ..functions.measures import (above_mean, below_mean, imean, imean_of, pct, pct2,
                                   rmean, round_ratio, tenths)
+from ..functions.parsing import matching_text
 from ..operators.groups import (dominant_category, flag_count, flag_stats, group_summary, leading_categories,
                                 rows_in_top_groups, top_groups)
 from ..operators.joins import attach
@@ -33,6 +34,7 @@ from ..operators.ranking import (concentration, global_ranks, rows_at_nth_highes
 from ..operators.segments import (band, cohort_means, log_score, percentile_thresholds,
                                   quadrant)
 from ..operators.segments import weighted_score as weighted_score_expr
+from ..schema import LISTING_COLUMNS
 
 # Per-location tables are joined back with attach(), which broadcasts them
 # only after measuring them: nothing bounds the number of locations.
@@ -463,6 +465,27 @@ def listed_type_summary(listings: DataFrame) -> DataFrame:
         pct2("_online", rows).alias("online_pct"), pct2("_booking", rows).alias("booking_pct"))
 
 
+def place_directory(listings: DataFrame) -> DataFrame:
+    """One row per place, a name in a location, however often it is listed or
+    spelled: delivered rows, distinct listings, the categories it is listed in,
+    and the other values of its listing with the most votes (then the lowest
+    id). Rows without a name or a location are left out.
+
+    Copies of a listing collapse first, map-side, so a place that is delivered
+    very often costs one row per listing."""
+    place = ["_name", "_location"]
+    matched = listings.select(matching_text("name").alias("_name"), matching_text("location").alias("_location"),
+                              *LISTING_COLUMNS).where((F.col("_name") != "") & (F.col("_location") != ""))
+    once = matched.groupBy(*place, *LISTING_COLUMNS).agg(F.count("*").alias("_copies"))
+    taken = [c for c in LISTING_COLUMNS if c not in ("listing_id", "name", "location", "listed_type")]
+    places = once.groupBy(*place).agg(
+        F.sum("_copies").alias("delivered_rows"), F.count_distinct("listing_id").alias("listings"),
+        F.sort_array(F.collect_set("listed_type")).alias("listed_types"),
+        F.max_by(F.struct("name", "location", *taken), F.struct("votes", F.bitwise_not("listing_id"))).alias("_best"))
+    return places.select("_best.name", "_best.location", "delivered_rows", "listings", "listed_types",
+                         *[f"_best.{c}" for c in taken])
+
+
 def cost_bands(listings: DataFrame) -> DataFrame:
     """Per band of approximate cost for two: rows, rated rows, exact mean
     rating of the rated rows and truncated mean votes, cheapest band first.

@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("restaurant_listings", "listing_feed", "listing_feed_plain")
@@ -22,6 +23,8 @@ def duckdb_views(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -43,7 +46,7 @@ def _norm(v):
 def _rows(df: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in df.itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(v, str) and pd.isna(v)) else v) for v in rec))
+        out.append(tuple(_norm(None if pd.api.types.is_scalar(v) and pd.isna(v) else v) for v in rec))
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
 

@@ -265,3 +265,21 @@ def test_location_cost_value(df):
 def test_listed_type_summary(df):
     row = R.listed_type_summary(df).first()
     assert tuple(row) == ("Dining", 11, 100.0, 9, 317 / 90, 409, 333, 54.55, 18.18)
+
+
+def test_a_place_is_one_row_however_it_is_spelled(spark):
+    rows = [
+        (1, "Café Elm", "North", "Cafe", "Thai", "Yes", "No", 4.0, 50, 300, "Dining"),
+        (1, "Café Elm", "North", "Cafe", "Thai", "Yes", "No", 4.0, 50, 300, "Dining"),
+        (2, " CAFE\u0301 ELM", "north ", "Bar", "Greek", "No", "No", 3.0, 50, 200, "Buffet"),  # the accent apart
+        (3, "café elm", "North", "Bar", None, "No", "No", 5.0, None, 200, None),
+        (4, "Café Elm", "South", "Bar", None, "No", "No", None, None, None, None),  # another branch
+        (5, " ", "South", "Bar", None, "No", "No", None, 9, None, None),
+        (6, "Elm", None, "Bar", None, "No", "No", None, 9, None, None),
+    ]
+    places = by(R.place_directory(spark.createDataFrame(rows, LISTING_SCHEMA)).collect(), "location")
+    north, south = places["North"], places["South"]
+    assert len(places) == 2
+    assert (north.name, north.delivered_rows, north.listings, north.listed_types) == ("Café Elm", 4, 3, ["Buffet", "Dining"])
+    assert (north.rest_type, north.votes, north.rate) == ("Cafe", 50, 4.0)
+    assert (south.delivered_rows, south.listings, south.listed_types, south.votes) == (1, 1, [], None)

@@ -15,7 +15,8 @@ from dinestat.schema import RAW_FEED_SCHEMA, RAW_FIELDS
 
 from .compare import differences, duckdb_views
 
-JOBS = ["feed_delivery_report", "current_feed_lines", "unique_listings", "feed_lateness_by_day"]
+JOBS = ["feed_delivery_report", "current_feed_lines", "unique_listings", "feed_lateness_by_day",
+        "listing_history", "feed_quality_gate"]
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -103,3 +104,42 @@ def test_current_feed_counts_each_line_once(spark, small_dir, scratch):
     typed = jobs.clean_current_feed(spark, small_dir, out_dir=f"{scratch}/current")
     feed = spark.read.parquet(f"{small_dir}/listing_feed.parquet")
     assert typed.count() == feed.select("source_file", "line_no").distinct().count()
+
+
+def _delivered(path, line_no, loaded_at, **values):
+    """A made-up line of Cafe A's dine-out listing in the north."""
+    row = {"name": "Cafe A", "location": "North", "listed_in_type": "Dine-out"} | values
+    return (path, line_no, loaded_at, *[row.get(f) for f in RAW_FIELDS])
+
+
+def test_history_puts_late_files_in_their_own_day(spark):
+    feed = spark.createDataFrame([
+        _delivered("in/2026-04-01/a.csv", 2, T0, votes="10"),
+        _delivered("in/2026-04-02/a.csv", 2, T0, votes="10"),   # nothing new
+        _delivered("in/2026-04-03/a.csv", 2, T0, votes="30"),
+        _delivered("in/2026-04-04/a.csv", 2, T0, votes="40"),   # replaced by the next delivery
+        _delivered("in/2026-04-04/a.csv", 2, T1, votes="x"),
+        _delivered("in/2026-04-04/a.csv", 3, T1, votes=None),
+        _delivered("in/2026-03-31/a.csv", 2, T1, votes="10"),   # the first day, loaded last
+        _delivered("in/undated/a.csv", 2, T1, votes="99"),
+        _delivered("in/2026-04-01/a.csv", 3, T0, votes="7", location=" "),
+    ], RAW_FEED_SCHEMA)
+    got = sorted((r.valid_from.day, r.valid_to and r.valid_to.day, r.votes) for r in feed_reports.listing_history(feed).collect())
+    assert got == [(3, 4, 30), (4, None, None), (31, 3, 10)]
+
+
+def test_gate_returns_what_no_later_delivery_repaired(spark, scratch):
+    feed = spark.createDataFrame([
+        _delivered("in/2026-04-01/a.csv", 2, T0, votes="many"),
+        _delivered("in/2026-04-01/a.csv", 2, T1, votes="12", rate=" New ", online_order="maybe"),
+        _delivered("in/2026-04-01/a.csv", 2, T1, votes="12", rate=" New ", online_order="maybe"),
+        _delivered("in/2026-04-01/a.csv", 3, T1, votes=" ", rate="7.5/5", book_table="YES"),
+        _delivered("in/2026-04-01/a.csv", 4, T1, rate="4.25", approx_cost_for_two="1,20"),
+    ], RAW_FEED_SCHEMA)
+    feed.write.parquet(f"{scratch}/tables/listing_feed.parquet")
+    for _ in range(2):  # a rerun leaves both tables the same
+        rejected = jobs.feed_quality_gate(spark, f"{scratch}/tables", f"{scratch}/out")
+        assert sorted((r.line_no, r.field, r.raw_value, r.reason) for r in rejected.collect()) == [
+            (2, "online_order", "maybe", "malformed"), (2, "rate", " New ", "unrated"), (3, "rate", "7.5/5", "out of range"),
+            (4, "approx_cost_for_two", "1,20", "malformed"), (4, "rate", "4.25", "malformed")]
+        assert spark.read.parquet(f"{scratch}/out/listings").count() == 3
