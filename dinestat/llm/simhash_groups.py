@@ -26,6 +26,9 @@ from .text_arrays import fold_table
 
 SEED = 42
 SEGMENTS = 32
+# Shingles of one text that are hashed at a time, which bounds the memory of a
+# very long one.
+VOTE_SHINGLES = 1 << 16
 # Cells with more fingerprints than this are split over several tasks.
 CELL_ROWS = 1 << 14
 # Cells up to this size are compared together, shifted against themselves.
@@ -43,11 +46,12 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     ends = np.append(np.flatnonzero(np.frombuffer(line, "u1") == 32), len(line))
     starts = np.append(0, ends[:-1] + 1)
     last = ends[min(shingle_words, len(words)) - 1:]
-    spans = zip(starts[:len(last)].tolist(), last.tolist())
-    digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(line[s:e], SEED) for s, e in spans], "<u8")
-    votes = np.unpackbits(hashes.view("u1").reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype="i8")
-    return int(np.packbits(2 * votes > len(hashes), bitorder="little").view("<i8")[0])
+    digest, votes = xxhash.xxh64_intdigest, np.zeros(64, "i8")
+    for first in range(0, len(last), VOTE_SHINGLES):
+        spans = zip(starts[first:first + VOTE_SHINGLES].tolist(), last[first:first + VOTE_SHINGLES].tolist())
+        hashes = np.array([digest(line[s:e], SEED) for s, e in spans], "<u8")
+        votes += np.unpackbits(hashes.view("u1").reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype="i8")
+    return int(np.packbits(2 * votes > len(last), bitorder="little").view("<i8")[0])
 
 
 def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:

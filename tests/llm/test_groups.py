@@ -11,7 +11,7 @@ import numpy as np
 from dinestat.llm.components import connected_components
 from dinestat.llm.decontamination import find_benchmark_passages
 from dinestat.llm.embedding_groups import embedding_groups
-from dinestat.llm.simhash_groups import cell_links, simhash_groups
+from dinestat.llm.simhash_groups import VOTE_SHINGLES, cell_links, fingerprint, simhash_groups
 
 from .brute_force import components, cosines, passages, simhash, usable
 
@@ -46,6 +46,11 @@ def test_simhash_groups(spark):
     assert simhash_groups(docs.where("false")).count() == 0
 
 
+def test_a_very_long_text_has_the_same_fingerprint_as_in_one_piece():
+    text = text_of(random.Random(9), VOTE_SHINGLES + 500)
+    assert fingerprint(text, 4) % (1 << 64) == simhash(text)
+
+
 def test_rows_without_an_id_take_their_class(spark):
     docs = spark.createDataFrame([(None, "a b c d"), (5, "a b c d"), (5, "a b c d"), (None, "alone")], "doc_id long, text string")
     assert sorted(((r.doc_id, r.component_id) for r in simhash_groups(docs).collect()), key=str) == [
