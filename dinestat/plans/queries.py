@@ -312,3 +312,7 @@ def listed_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def place_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per place: a name in a location, however often it is listed."""
     return reports.place_directory(read_listings(spark, data_dir))
+
+def similar_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every place the five in its location with the most similar cuisines."""
+    return reports.similar_restaurants(read_listings(spark, data_dir))

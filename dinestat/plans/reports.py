@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from ..functions.measures import (above_mean, below_mean, imean, imean_of, pct, pct2,
                                   rmean, round_ratio, tenths)
 from ..functions.parsing import matching_text
+from ..operators.alike import most_alike
 from ..operators.groups import (dominant_category, flag_count, flag_stats, group_summary, leading_categories,
                                 rows_in_top_groups, top_groups)
-from ..operators.joins import attach
+from ..operators.joins import attach, materialize
 from ..operators.peers import baseline, share_of_total, with_group_stats
 from ..operators.profile import column_profile as _column_profile
 from ..operators.profile import profile
@@ -486,6 +487,20 @@ def place_directory(listings: DataFrame) -> DataFrame:
                          *[f"_best.{c}" for c in taken])
 
 
+def similar_restaurants(listings: DataFrame, n: int = 5) -> DataFrame:
+    """For every place the ``n`` places of its location whose cuisines are most
+    alike: the number they share over the number they have together. Better
+    rated places come first among equals."""
+    items = F.filter(F.transform(F.split("cuisines", ","), lambda c: F.trim(c)), lambda c: c != "")
+    places = materialize(place_directory(listings).select(
+        matching_text("location").alias("group"), "name", "location", "rate", "votes",
+        F.coalesce(F.array_distinct(items), F.array().cast("array<string>")).alias("items")), "places")
+    found = most_alike(places.drop("location"), n)
+    spelled = places.select(F.col("group").alias("_group"), F.col("name").alias("_name"), "location")
+    return found.join(spelled, (F.col("group") == F.col("_group")) & (F.col("name") == F.col("_name"))).select(
+        "name", "location", "position", "similar_name", "similarity", "similar_rate", "similar_votes")
+
+
 def cost_bands(listings: DataFrame) -> DataFrame:
     """Per band of approximate cost for two: rows, rated rows, exact mean
     rating of the rated rows and truncated mean votes, cheapest band first.

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import pytest
 
+from dinestat.operators import alike
 from dinestat.plans import reports as R
 from dinestat.schema import LISTING_SCHEMA
 
@@ -283,3 +284,23 @@ def test_a_place_is_one_row_however_it_is_spelled(spark):
     assert (north.name, north.delivered_rows, north.listings, north.listed_types) == ("Café Elm", 4, 3, ["Buffet", "Dining"])
     assert (north.rest_type, north.votes, north.rate) == ("Cafe", 50, 4.0)
     assert (south.delivered_rows, south.listings, south.listed_types, south.votes) == (1, 1, [], None)
+
+
+def test_similar_places(spark, monkeypatch):
+    rows = [
+        (1, "Ash", "North", None, "Thai, Greek", None, None, 4.0, 5, None, None),
+        (2, "Bay", "north", None, "Greek,Thai, ", None, None, 3.0, 5, None, None),
+        (3, "Cob", "North", None, "Thai", None, None, None, 9, None, None),
+        (4, "Dee", "North", None, "Thai, Thai", None, None, 4.5, None, None, None),
+        (5, "Elm", "North", None, None, None, None, 5.0, 9, None, None),
+        (6, "Fir", "North", None, "Grill", None, None, 5.0, 9, None, None),
+        (7, "Gum", "South", None, "Thai", None, None, 5.0, 9, None, None),
+    ]
+    want = [("Ash", 1, "Bay", 1.0), ("Ash", 2, "Dee", 0.5), ("Ash", 3, "Cob", 0.5), ("Bay", 1, "Ash", 1.0), ("Bay", 2, "Dee", 0.5),
+            ("Bay", 3, "Cob", 0.5), ("Cob", 1, "Dee", 1.0), ("Cob", 2, "Ash", 0.5), ("Cob", 3, "Bay", 0.5), ("Dee", 1, "Cob", 1.0),
+            ("Dee", 2, "Ash", 0.5), ("Dee", 3, "Bay", 0.5)]
+    for part_rows in (4096, 2):  # a location in one part and in several
+        monkeypatch.setattr(alike, "PART_ROWS", part_rows)
+        got = R.similar_restaurants(spark.createDataFrame(rows, LISTING_SCHEMA)).collect()
+        assert sorted((r.name, r.position, r.similar_name, r.similarity) for r in got) == want
+        assert {r.similar_votes for r in got if r.similar_name == "Dee"} == {None}
