@@ -242,6 +242,25 @@ KNOWN = {
     "online_over_booking": [("BTM",), ("Zero",)],
     "online_low_rated": [("Zero",)],
     "rating_above_overall": [(1,), (2,), (3,)],
+    "best_listing_per_name": [(1, "Alder"), (2, "Birch"), (3, "Cedar"), (4, "Dune"), (5, "Elm"), (7, "Fern"), (8, "Gale"),
+                              (9, "Heath"), (10, "Iris"), (11, "Juno")],
+    "above_location_avg_window": [(1, "Alder", "BTM", 1000, 580, 420), (2, "Birch", "BTM", 1000, 580, 420),
+                                  (3, "Cedar", "BTM", 700, 580, 120), (9, "Heath", None, 500, 300, 200)],
+    "locations_with_both_services": [("BTM",), (None,)],
+    "gap_to_type_avg": [(1, "Alder", "Cafe", 1000, 250, 750), (2, "Birch", "Diner", 1000, 533, 467),
+                        (3, "Cedar", "Bar", 700, 600, 100), (4, "Dune", "Bar", 101, 600, -499),
+                        (6, "Alder", "Cafe", 0, 250, -250), (7, "Fern", "Cafe", 0, 250, -250), (8, "Gale", "Cafe", 0, 250, -250),
+                        (9, "Heath", "Diner", 500, 533, -33), (10, "Iris", "Diner", 100, 533, -433), (11, "Juno", "Bar", 999, 600, 399)],
+    "dominant_type": [(None, "Diner", 600, 600, 100.0), ("Solo", "Bar", 999, 999, 100.0)],
+    "above_location_and_type": [(1,), (2,), (3,)],
+    "locations_above_overall": [("BTM", 580), ("Solo", 999)],
+    "top_rated_locations": [("BTM", 3.85), ("Zero", 3.3), (None, 3.2)],
+    "best_log_score": [(1, "Alder", "BTM"), (6, "Alder", "Zero"), (9, "Heath", None)],
+    "rating_bands": [(1, "Alder", 4.5, "Excellent"), (2, "Birch", 3.9, "Good"), (3, "Cedar", 4.0, "Very Good"),
+                     (4, "Dune", 3.0, "Average"), (6, "Alder", 3.3, "Average"), (7, "Fern", 3.3, "Average"),
+                     (8, "Gale", 3.3, "Average"), (9, "Heath", 3.5, "Good"), (10, "Iris", 2.9, "Poor")],
+    "booking_adoption": [("BTM", 20.0), ("Zero", 0.0), (None, 50.0), ("Solo", 0.0)],
+    "above_both_location_avgs": [(1,), (2,), (9,)],
     "outperformer_share": [(None, 2, 1, 50.0), ("BTM", 4, 3, 75.0), ("Zero", 3, 0, 0.0)],
 }
 
@@ -304,3 +323,18 @@ def test_similar_places(spark, monkeypatch):
         got = R.similar_restaurants(spark.createDataFrame(rows, LISTING_SCHEMA)).collect()
         assert sorted((r.name, r.position, r.similar_name, r.similarity) for r in got) == want
         assert {r.similar_votes for r in got if r.similar_name == "Dee"} == {None}
+
+
+def test_weighted_scores(df):
+    # 60 points for a rating of 5 and 40 for the most votes.
+    scores = {r.listing_id: r.performance_score for r in R.weighted_score(df).collect()}
+    assert scores == pytest.approx({1: 94.0, 2: 86.8, 3: 76.0, 4: 40.04, 6: 39.6, 7: 39.6, 8: 39.6, 9: 62.0, 10: 38.8})
+
+
+def test_rating_and_votes_that_disagree(spark):
+    # Votes 10, 20, 30 and 1000: the first quarter ends at 17.5, the mean is 265.
+    rows = [(1, "Ash", "X", None, None, None, None, 4.8, 10, None), (2, "Bay", "X", None, None, None, None, 4.0, 20, None),
+            (3, "Cob", "X", None, None, None, None, 3.0, 30, None), (4, "Dee", "X", None, None, None, None, 3.4, 1000, None)]
+    small = listings(spark, rows)
+    assert [r.name for r in R.high_rating_low_votes(small).collect()] == ["Ash"]
+    assert [r.name for r in R.high_votes_low_rating(small).collect()] == ["Dee"]
