@@ -75,10 +75,13 @@ RULES = [
     ("MIT", ("mit-licensed",)),
 ] + [(name.upper(), (name,)) for name in SENTENCES if name.startswith("cc-")]
 
-# A sentence ends at a full stop, colon, exclamation or question mark before a
-# blank, at an empty line, and at a line end before a capitalised word.
-_SENTENCE_END = r"[.:!?]+(?=\s|$)|\n(?=[^\p{L}\n]*(?:\n|$|\p{Lu}\p{Ll}))"
-_BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
+# A sentence can end at a full stop, colon, semicolon, exclamation or question
+# mark before a blank, at an empty line, and at a line end before a capitalised
+# word. A licence's sentence begins and ends at such places, and may run over
+# others: "v. 2.0" holds one, and so does a line wrapped before a name.
+_SENTENCE_END = r"[.:;!?]+(?=\s|$)|\n(?=[^\p{L}\n]*(?:\n|$|\p{Lu}\p{Ll}))"
+_END = "\x1e"
+_BETWEEN_WORDS = rf"[^\p{{L}}\p{{N}}{_END}]+"
 
 
 def normalised(sentence: str) -> str:
@@ -98,9 +101,13 @@ def find_licences(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
     licence. Rows may repeat.
     """
     names = {normalised(s): name for name, s in sentences.items()}
-    pieces = F.split(F.coalesce(F.col(text_col).cast("string"), F.lit("")), _SENTENCE_END)
-    pieces = F.transform(pieces, lambda s: F.trim(F.regexp_replace(F.lower(s), _BETWEEN_WORDS, " ")))
-    known = docs.select(F.col(id_col), F.filter(pieces, lambda s: s.isin(*names)).alias("found"))
+    end = F.lit(f" {_END} ")
+    text = F.translate(F.coalesce(F.col(text_col).cast("string"), F.lit("")), _END, " ")
+    words = F.regexp_replace(F.lower(F.concat(end, F.regexp_replace(text, F.lit(_SENTENCE_END), end), end)), _BETWEEN_WORDS, " ")
+    # The longest sentence counts where several begin at one place.
+    any_sentence = "|".join(s.replace(" ", f" (?:{_END} )*+") for s in sorted(names, key=len, reverse=True))
+    found = F.regexp_extract_all(words, F.lit(f"{_END} ({any_sentence})(?= {_END})"), 1)
+    known = docs.select(F.col(id_col), F.transform(found, lambda s: F.replace(s, F.lit(f"{_END} "), F.lit(""))).alias("found"))
     to_name = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
     to_licence = F.create_map(*[F.lit(x) for pair in {f"{' '.join(s)} ": name for name, s in reversed(rules)}.items()
                                 for x in pair])

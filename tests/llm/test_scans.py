@@ -57,3 +57,38 @@ def test_licences(spark):
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id int, text string, found int")
     got = {r.doc_id: r.licences for r in find_licences(docs).collect()}
     assert got == dict(enumerate(texts.values()))
+
+
+NOTICES = {
+    "MPL-2.0": """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */
+""",
+    "Apache-2.0": """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+""",
+    "GPL-2.0-or-later": """    This program is free software; you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation; either version 2 of the License, or
+    (at your option) any later version.
+""",
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this
+Software and associated documentation files (the "Software"), to deal in the
+Software without restriction, including without limitation the rights to use, copy,
+modify, merge, publish, distribute, sublicense, and/or sell copies of the
+Software, and to permit persons to whom the Software is furnished to do so, subject
+to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+""",
+}
+
+
+def test_published_notices(spark):
+    texts = [*NOTICES.items(), ("MPL-2.0", NOTICES["MPL-2.0"].replace("\n", "\r\n"))]
+    got = find_licences(spark.createDataFrame(texts, "doc_id string, text string")).collect()
+    assert [(r.doc_id, r.licences) for r in got] == [(name, [name]) for name, _ in texts]
+    both = {r.doc_id: r.sentences for r in got}
+    assert both["Apache-2.0"] == ["apache-notice", "apache-comply"] and both["GPL-2.0-or-later"] == ["gpl-free", "gpl-2-terms"]
