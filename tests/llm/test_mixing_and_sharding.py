@@ -58,6 +58,19 @@ def test_mix(docs):
     assert Counter((r.doc_id, r.taken) for r in again) == Counter((r.doc_id, r.taken) for r in rows)
 
 
+def test_small_sources_meet_their_targets_beside_a_very_large_one(spark):
+    sources = [("large", 200, 50_000, 1.0), ("tiny", 5, 4, 1.0), ("short", 17, 10, 1.0), ("rare", 300, 2, 3e-5)]
+    rows = [(i, source, words) for source, n, words, _ in sources for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, words int").select(
+        "doc_id", "source", F.expr("repeat('w ', words)").alias("text"))
+    weights = spark.createDataFrame([(source, weight) for source, *_, weight in sources], "source string, weight double")
+    got = {r.source: r for r in mix_sources(docs, weights, keep=["source"]).groupBy("kept.source").agg(
+        F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()}
+    assert (got["tiny"].taken, got["short"].taken) == (60, 510)
+    assert 250 < got["rare"].target < 350 and abs(got["rare"].taken - got["rare"].target) <= 1
+    assert got["large"].taken == pytest.approx(got["large"].target, rel=0.001)
+
+
 def test_mix_of_nothing(docs):
     none = docs.where("false")
     assert mix_sources(none, cycled_weights(none, (1, 2))).count() == 0
