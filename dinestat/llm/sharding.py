@@ -3,9 +3,11 @@
 Every group of equal texts has a weight in three dimensions: bytes, words and
 rows. Groups are packed one after another, heaviest first, each into the shard
 whose remaining room points most in the group's direction (the highest dot
-product). To make that possible for any number of groups, light ones are first
-gathered into a fixed number of parcels, and a group too heavy for one parcel
-is cut into several.
+product) among those with room for it, or else where it exceeds the room least.
+To make that possible for any number of groups, light ones are first gathered
+into a fixed number of parcels, each of texts of similar length, so that long texts can fill a shard that has its rows from a group of short ones.
+A heavy group is numbered in several pieces but packed whole, unless it weighs
+more than a shard's fair share.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,10 +23,13 @@ from ..operators.joins import materialize
 from .carried import carried
 from .mixing import WORD
 
-# Parcels that light groups are gathered into. Their number bounds what the
-# packing sees, and the size of the table that says where each parcel goes.
-PARCELS = 1 << 14
-# A group heavier than one part in so many of all documents is cut.
+# Parcels that light groups are gathered into, for each class of lengths. Their
+# number bounds what the packing sees, and the size of the table that says where
+# each parcel goes.
+PARCELS = 1 << 13
+# Bytes from which a text belongs to the next class of lengths.
+LENGTHS = (1 << 7, 1 << 9, 1 << 11, 1 << 13)
+# A group heavier than one part in so many of all documents is numbered in pieces.
 PIECES = 1 << 10
 
 
@@ -34,7 +40,9 @@ def pack(weights: np.ndarray, shards: int) -> np.ndarray:
     room = np.full((shards, items.shape[1]), 1 / shards)
     out = np.zeros(len(items), "i4")
     for i in np.argsort(-items.max(1), kind="stable").tolist():
-        out[i] = shard = int((room @ items[i]).argmax())
+        fits = (room >= items[i]).all(1)
+        best = np.where(fits, room @ items[i], -np.inf) if fits.any() else (room - items[i]).min(1)
+        out[i] = shard = int(best.argmax())
         room[shard] -= items[i]
     return out
 
@@ -47,29 +55,33 @@ def shard_documents(docs: DataFrame, shards: int, *, id_col: str = "doc_id", tex
     struct, if there are any.
 
     Bytes, words and rows are nearly equal in all shards. Equal texts go to
-    one shard unless they make up more than one part in ``PIECES`` of all
-    documents. A null text counts as an empty one. Rows may repeat, and reruns
+    one shard unless they make up more than a shard's fair share of the bytes,
+    words or rows. A null text counts as an empty one. Rows may repeat, and reruns
     agree. With fewer documents than shards some shards stay empty.
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    # A group's number modulo the count of classes is the class of its texts' length.
+    length = sum((F.octet_length(text) >= n).cast("long") for n in LENGTHS)
+    classes = len(LENGTHS) + 1
+    group = F.shiftright(F.xxhash64(text), 3) * classes + length
     rows = docs.select(
         F.col(id_col).alias("id"), (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("group"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), group.alias("group"),
         F.xxhash64(F.col(id_col), F.lit(1)).alias("turn"),
         *carried(keep))
-    sizes = docs.select(F.xxhash64(text).alias("group"), F.octet_length(text).cast("long").alias("size"),
+    sizes = docs.select(group.alias("group"), F.octet_length(text).cast("long").alias("size"),
                         F.regexp_count(text, F.lit(WORD)).cast("long").alias("words"))
     groups = materialize(sizes.groupBy("group").agg(
         F.sum(F.col("size") + 1).alias("bytes"), F.sum("words").alias("words"), F.count("*").alias("rows")), "shard-groups")
     total = groups.agg(F.sum("bytes").alias("bytes"), F.sum("words").alias("words"), F.sum("rows").alias("rows")).first()
     share = F.greatest(*[F.col(c) / max(1, total[c] or 0) for c in ("bytes", "words", "rows")])
-    # A group of one row stays whole. At most 3 * PIECES groups can be this heavy.
+    # A group of one row is one piece. At most 3 * PIECES groups can be this heavy.
     heavy = materialize(groups.where((share > 1 / PIECES) & (F.col("rows") > 1)).select(
         F.col("group").alias("heavy"), F.least(F.ceil(share * PIECES), F.col("rows")).alias("pieces")), "heavy-groups")
 
     def with_parcel(of: DataFrame, piece) -> DataFrame:
-        light = F.pmod("group", F.lit(PARCELS))
+        light = F.pmod("group", F.lit(PARCELS * classes))
         return of.join(F.broadcast(heavy), F.col("group") == F.col("heavy"), "left").withColumn(
             "parcel", F.when(F.col("pieces").isNull(), light).otherwise(F.xxhash64("group", piece)))
 
@@ -78,12 +90,17 @@ def shard_documents(docs: DataFrame, shards: int, *, id_col: str = "doc_id", tex
     counts = placed.where(F.col("pieces").isNotNull()).groupBy("parcel", "group").agg(F.count("*").alias("n"))
     whole = groups.select(F.col("group").alias("whole"), "bytes", "words", "rows")
     pieces = counts.join(whole, F.col("group") == F.col("whole")).select(
-        "parcel", *[(F.col(c) * F.col("n") / F.col("rows")).cast("long").alias(c) for c in ("bytes", "words")],
+        "parcel", "group", *[(F.col(c) * F.col("n") / F.col("rows")).cast("long").alias(c) for c in ("bytes", "words")],
         F.col("n").alias("rows"))
     light = with_parcel(groups, F.lit(0)).where(F.col("pieces").isNull()).groupBy("parcel").agg(
         *[F.sum(c).alias(c) for c in ("bytes", "words", "rows")])
-    parcels = light.unionByName(pieces).toPandas().sort_values("parcel", ignore_index=True)
-    parcels["shard"] = pack(parcels[["bytes", "words", "rows"]].to_numpy(float), shards)
+    parcels = light.withColumn("group", F.col("parcel")).unionByName(pieces).toPandas().sort_values(
+        "parcel", ignore_index=True)
+    weights = parcels[["bytes", "words", "rows"]]
+    fair = np.maximum(weights.sum(), 1) / shards
+    whole_fits = (weights.groupby(parcels["group"]).transform("sum") <= fair).all(axis=1)
+    item, _ = pd.factorize(parcels["group"].where(whole_fits, parcels["parcel"]))
+    parcels["shard"] = pack(weights.groupby(item).sum().to_numpy(float), shards)[item]
     parcels["first_slot"] = parcels.groupby("shard")["rows"].cumsum() - parcels["rows"]
     where = spark.createDataFrame(parcels[["parcel", "shard", "first_slot"]],
                                   "to_parcel long, shard int, first_slot long")

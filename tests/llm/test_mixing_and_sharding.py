@@ -94,6 +94,21 @@ def test_shards(docs):
     assert shard_documents(docs.where("false"), 8).count() == 0
 
 
+def test_equal_texts_share_a_shard_that_has_room_for_them(spark):
+    rng = random.Random(3)
+    texts = ["w " * round(rng.lognormvariate(4, 1.2)) + str(i) for i in range(6000)] + ["short text"] * 300 + ["long text " * 3000] * 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = shard_documents(docs, 16).collect()
+    shards, size, count = defaultdict(set), Counter(), Counter()
+    for r in rows:
+        shards[texts[r.doc_id]].add(r.shard)
+        size[r.shard] += r["size"]
+        count[r.shard] += 1
+    assert len(shards["short text"]) == len(shards["long text " * 3000]) == 1
+    assert len({(r.shard, r.slot) for r in rows}) == len(rows) == len(texts)
+    assert all(max(of.values()) <= 1.05 * sum(of.values()) / 16 for of in (size, count))
+
+
 def test_pipeline_keeps_columns_and_one_of_each_copy(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").withColumn("shard", F.lit("clash"))
     odd = docs.limit(1).select(F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("string").alias("text"),
