@@ -1,8 +1,8 @@
 """Credentials in documents, told apart by who else holds them.
 
-Patterns find what looks like a credential. How many owners hold the same
-value, over the whole corpus, then separates examples that everybody copies
-from values that only one owner has and that may still work.
+Patterns find what looks like a credential. How many owners and how many
+repositories hold the same value, over the whole corpus, then separates examples
+that are copied around from values that few have and that may still work.
 """
 
 from __future__ import annotations
@@ -34,6 +34,9 @@ _NAMES = (b"password", b"passwd", b"secret", b"token", b"api")
 _HEX_AS_0 = bytes(48 if chr(b) in "0123456789abcdef" else 32 for b in range(256))
 # A value held by this many owners is an example.
 COPIED_OWNERS = 3
+# So is one in this many repositories, even if they all have one owner, who may
+# well use a live value in a few of them.
+COPIED_REPOSITORIES = 10
 
 
 def _may_hold(text: bytes) -> dict[str, bool]:
@@ -68,35 +71,39 @@ def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for kind, n in counts.items():
                 n.append(sum(f[2] == kind for f in found))
         yield pa.RecordBatch.from_pydict(
-            {"id": batch.column("id"), "owner": batch.column("owner")} |
+            {"id": batch.column("id"), "owner": batch.column("owner"), "repository": batch.column("repository")} |
             {f"n_{kind}": pa.array(n, pa.int64()) for kind, n in counts.items()} |
             {"base_sha256": pa.array([hashlib.sha256(s.encode()).hexdigest() for s in spans], pa.string()),
              "spans": pa.array(spans, pa.string()), "values": pa.array(values, pa.list_(pa.int64()))})
 
 
 def find_secrets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source",
-                 copied_owners: int = COPIED_OWNERS) -> DataFrame:
+                 repository_col: str | None = None, copied_owners: int = COPIED_OWNERS,
+                 copied_repositories: int = COPIED_REPOSITORIES) -> DataFrame:
     """One row per document: its id, the number of spans of each kind
     (``n_assign``, ``n_access``, ``n_hex``), ``spans`` as ``kind:start:end``
     joined by commas, its hash ``base_sha256``, and how many of the spans hold
-    a value that ``copied_owners`` or more owners have (``n_copied``) and how
-    many one that fewer have (``n_live``).
+    a value that ``copied_owners`` or more owners or ``copied_repositories`` or
+    more repositories have (``n_copied``) and how many another one (``n_live``).
 
-    A null text is empty. A null owner counts as one owner. Rows may repeat.
-    Only the rows that hold a credential take part in the count of owners, and
-    a value is counted once for each owner before its owners are counted, so
-    one that is everywhere costs no more than its owners.
+    Without a ``repository_col`` each document is a repository of its own. A
+    null text is empty. A null owner or repository counts as one. Rows may repeat.
+    Only the rows that hold a credential take part in the counts, and repeats of
+    a value within an owner and repository are removed before they are counted.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     scanned = docs.select(F.col(id_col).alias("id"), F.col(owner_col).cast("string").alias("owner"),
+                          F.col(repository_col or id_col).cast("string").alias("repository"),
                           F.col(text_col).cast("string").alias("text")).mapInArrow(
-        _scan, f"id {kind}, owner string, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, "
+        _scan, f"id {kind}, owner string, repository string, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, "
                "values array<long>")
     scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()), "secret-spans")
     with_any = F.size("values") > 0
-    hits = scanned.where(with_any).select("row", "owner", F.explode("values").alias("value"))
-    copied = materialize(hits.select("value", "owner").distinct().groupBy(F.col("value").alias("copied")).agg(
-        F.count("*").alias("owners")).where(F.col("owners") >= copied_owners).select("copied"), "copied-secrets")
+    hits = scanned.where(with_any).select("row", "owner", "repository", F.explode("values").alias("value"))
+    holders = hits.groupBy(F.col("value").alias("copied")).agg(
+        F.count_distinct(F.struct("owner")).alias("owners"), F.count_distinct(F.struct("repository")).alias("repositories"))
+    copied = materialize(holders.where((F.col("owners") >= copied_owners) | (F.col("repositories") >= copied_repositories))
+                         .select("copied"), "copied-secrets")
     known = hits.join(copied, F.col("value") == F.col("copied"), "left").groupBy(F.col("row").alias("hit_row")).agg(
         F.count("copied").alias("n_copied"), F.count("*").alias("n"))
     columns = [F.col("id").alias(id_col), "n_assign", "n_access", "n_hex", "base_sha256", "spans"]

@@ -42,6 +42,15 @@ def test_widely_held_values_are_told_from_live_ones(spark):
     assert find_secrets(docs.where("false")).count() == 0
 
 
+def test_values_in_many_repositories_of_one_owner_are_copied(spark):
+    # Made-up values: one in twelve documents of one owner, one in twelve documents of one repository.
+    rows = [(i, f"token={'c' * 9}", "hot", i) for i in range(12)] + [(20 + i, f"token={'d' * 9}", "hot", 99) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, repo long")
+    by_repo = {r.doc_id: (r.n_live, r.n_copied) for r in find_secrets(docs, repository_col="repo").collect()}
+    assert by_repo == {i: (0, 1) if i < 20 else (1, 0) for i, *_ in rows}
+    assert {(r.n_live, r.n_copied) for r in find_secrets(docs).collect()} == {(0, 1)}
+
+
 def test_licences(spark):
     grant = SENTENCES["mit-grant"].replace(" without limitation", "\n# without limitation")
     mit = f"# {grant}:\n#\n# {SENTENCES['mit-notice']}.\n"
