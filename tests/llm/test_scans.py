@@ -51,6 +51,21 @@ def test_values_in_many_repositories_of_one_owner_are_copied(spark):
     assert {(r.n_live, r.n_copied) for r in find_secrets(docs).collect()} == {(0, 1)}
 
 
+def test_keys_vendor_tokens_and_repeats_are_found(spark):
+    # All of these credentials are made up.
+    key = "-----BEGIN RSA PRIVATE KEY-----\nMIIabc\ndef\n-----END RSA PRIVATE KEY-----"
+    vendor, value = "ghp_" + "Ab1" * 12, "Zk81-plmQ-7731"
+    texts = [f"é {key} end", f"use {vendor}.", f"password: {value}", f"ü log in with {value}.", "see chapter-12-of-3", f"token={vendor}"]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = {r.doc_id: r for r in find_secrets(docs).collect()}
+    assert [got[i].spans for i in range(6)] == [
+        f"key:2:{2 + len(key)}", f"vendor:4:{4 + len(vendor)}", f"assign:0:{10 + len(value)}",
+        f"repeat:14:{14 + len(value)}", "", f"assign:0:{6 + len(vendor)}"]
+    assert [got[i].n_live for i in range(6)] == [1, 1, 1, 1, 0, 1]
+    assert [got[i].n_assign for i in range(6)] == [0, 0, 1, 0, 0, 1]
+    assert got[0].base_sha256 == got[3].base_sha256 == got[4].base_sha256
+
+
 def test_licences(spark):
     grant = SENTENCES["mit-grant"].replace(" without limitation", "\n# without limitation")
     mit = f"# {grant}:\n#\n# {SENTENCES['mit-notice']}.\n"
