@@ -24,14 +24,15 @@ MAX_BROADCAST_ROWS = 2_000_000
 MAX_BROADCAST_TEXT = 64 << 20
 
 
-def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+def materialize(df: DataFrame, purpose: str = "stage", **options: str) -> DataFrame:
     """Compute ``df`` once into a new Parquet table under the shared
     checkpoint folder and read it back, cutting lineage. One job computes
     and writes it; later reads (and counts, from file footers) are cheap.
     Each task writes one file, so file names tell the order of a sort.
+    ``options`` are those of Spark's Parquet writer.
     ``session.drop_intermediates`` removes these tables."""
     path = intermediate_folder(df.sparkSession, purpose)
-    df.write.option("maxRecordsPerFile", 0).parquet(path)
+    df.write.options(maxRecordsPerFile=0, **options).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
