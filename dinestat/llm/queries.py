@@ -1,11 +1,14 @@
 """The corpus jobs applied to a folder of tables, with production settings.
 
 ``data_dir`` holds ``documents.parquet`` (doc_id, text, lang, source),
-``labels.parquet``, ``benchmark.parquet`` and ``embeddings.parquet``.
+``labels.parquet``, ``benchmark.parquet`` and ``embeddings.parquet``. The
+environment variable TOKENIZER_DIR names the folder of the tokenizers' files.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +18,14 @@ from .embedding_groups import embedding_groups
 from .language import identify_languages
 from .licences import find_licences
 from .mixing import cycled_weights, mix_sources
+from .packing import pack_documents
+from .phrases import mine_phrases
 from .quality import score_quality
 from .secrets import find_secrets
 from .sharding import shard_documents
 from .simhash_groups import simhash_groups
 from .toxicity import score_toxicity
+from .whitening import whiten
 
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.3
@@ -92,3 +98,23 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's credentials, told apart by how many sources hold them."""
     return find_secrets(read_table(spark, data_dir, "documents"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best 2,000 collocations of every language."""
+    return mine_phrases(read_table(spark, data_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in sequences of 2,048 tokens."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    return pack_documents(read_table(spark, data_dir, "documents"), vocabulary).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding along the first four principal components."""
+    white = whiten(read_table(spark, data_dir, "embeddings"))
+    return white.select("vec_id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained"))).select(
+        "vec_id", (F.col("pos") + 1).alias("component"), "n", F.expr("try_cast(deviation as bigint)").alias("deviation"),
+        "col.whitened", "col.explained", "identity_error")
