@@ -7,11 +7,15 @@ give the deduplicated views analysts use before counting.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.joins import attach
 from ..operators.ranking import top_n_per_group
+from ..operators.spans import held_on, month_ends
 from ..sources.cleaning import clean_listings
 
 # The drop day is the ISO date in the delivered file's path.
@@ -22,7 +26,8 @@ LISTING_KEY = ["name", "location", "listed_type"]
 HISTORY_VALUES = ["rest_type", "cuisines", "online_order", "book_table", "rate", "votes", "approx_cost"]
 
 
-def _drop_day() -> Column:
+def drop_day() -> Column:
+    """The day in a delivered file's path, NULL if there is none."""
     return F.try_to_date(F.regexp_extract("source_file", DROP_DAY_PATTERN, 1), "yyyy-MM-dd")
 
 
@@ -34,14 +39,14 @@ def feed_delivery_report(feed: DataFrame) -> DataFrame:
     a window over those few rows per file."""
     loads = feed.groupBy("source_file", "loaded_at").agg(
         F.count("*").alias("lines"), F.count_distinct("line_no").alias("distinct_lines"))
-    drop_day = _drop_day()
+    dropped_on = drop_day()
     # The day in UTC, as in the paths, whatever the session's time zone.
     loaded_on = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
     per_file = Window.partitionBy("source_file").orderBy("loaded_at")
     return loads.select(
         "source_file", "loaded_at",
-        drop_day.alias("drop_day"),
-        F.datediff(loaded_on, drop_day).cast("long").alias("days_late"),
+        dropped_on.alias("drop_day"),
+        F.datediff(loaded_on, dropped_on).cast("long").alias("days_late"),
         F.row_number().over(per_file).cast("long").alias("delivery_number"),
         F.col("lines").cast("long").alias("lines"),
         F.col("distinct_lines").cast("long").alias("distinct_lines"),
@@ -99,9 +104,43 @@ def listing_history(feed: DataFrame) -> DataFrame:
     is delivered very often costs no task more than its days.
     """
     rows = clean_listings(latest_loads(feed), keep=["source_file", "line_no"]).withColumn(
-        "valid_from", _drop_day()).dropna(subset=[*LISTING_KEY, "valid_from"])
+        "valid_from", drop_day()).dropna(subset=[*LISTING_KEY, "valid_from"])
     days = rows.groupBy(*LISTING_KEY, "valid_from").agg(
         F.max_by(F.struct(*HISTORY_VALUES), F.struct("source_file", "line_no")).alias("held"))
     in_order = Window.partitionBy(*LISTING_KEY).orderBy("valid_from")
     versions = days.withColumn("before", F.lag("held").over(in_order)).where(~F.col("held").eqNullSafe(F.col("before")))
     return versions.select(*LISTING_KEY, "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"), "held.*")
+
+
+def listings_on_day(history: DataFrame, days: Sequence[dt.date] | None = None) -> DataFrame:
+    """The values that every listing had on each of ``days``: the version of
+    ``history`` (see :func:`listing_history`) that held then. By default these are
+    the last days of all months from that of the first version to that of the
+    latest. ``history`` should be a written table, as the default reads it twice."""
+    if days is None:
+        first, last = history.agg(F.min("valid_from"), F.max("valid_from")).first()
+        days = month_ends(first, last) if first else []
+    return held_on(history, days).select("day", *LISTING_KEY, "valid_from", *HISTORY_VALUES)
+
+
+def vote_jumps(feed: DataFrame, factor: int = 5) -> DataFrame:
+    """Days on which a place's votes changed by more than ``factor`` times the
+    mean size of its earlier changes, of which there must be two. A place's votes
+    on a day are the highest of its rows; a change is from its last day with votes.
+
+    Rows are reduced to one per place and day before anything is put in order,
+    so a place costs no task more than its days."""
+    rows = clean_listings(latest_loads(feed), keep=["source_file"]).withColumn("day", drop_day())
+    days = rows.dropna(subset=["name", "location", "votes", "day"]).groupBy("name", "location", "day").agg(
+        F.max("votes").alias("votes"))
+    in_order = Window.partitionBy("name", "location").orderBy("day")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    changes = days.select("*", F.lag("day").over(in_order).alias("previous_day"),
+                          F.lag("votes").over(in_order).alias("previous_votes"))
+    size = F.abs(F.col("votes") - F.col("previous_votes"))
+    changes = changes.withColumn("_size", size).select(
+        "*", F.sum("_size").over(earlier).alias("_sum"), F.count("_size").over(earlier).alias("_count"))
+    # Compared as whole numbers, so a change of exactly the limit is no jump.
+    jumps = changes.where((F.col("_count") >= 2) & (F.col("_size") * F.col("_count") > F.col("_sum") * factor))
+    return jumps.select("name", "location", "day", "previous_day", "previous_votes", "votes",
+                        (F.col("_sum") / F.col("_count")).alias("usual_change"))

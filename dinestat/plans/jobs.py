@@ -9,7 +9,9 @@ cluster) and never remove anything.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +19,14 @@ from pyspark.sql import functions as F
 from ..schema import DASHBOARD_SCHEMA, LISTING_SCHEMA
 from ..session import run_folder
 from ..operators.joins import materialize
+from ..operators.spans import month_ends
 from ..sources.cleaning import clean_listings, rejected_values
 from ..sources.cleaning import feed_quality_report as _feed_quality_report
 from ..sources.sinks import read_dataset, register_table, write_dataset
-from ..sources.tables import FEED_TABLE, PLAIN_FEED_TABLE, read_listings, read_table
+from ..sources.tables import FEED_TABLE, PLAIN_FEED_TABLE, read_listings, read_table, table_path
+from ..streaming.arrivals import watch_arrivals
 from ..streaming.feed_landing import land_feed, read_raw_feed
-from . import feed_reports
+from . import delivery_figures, feed_reports, place_reports
 from .reports import performance_dashboard
 
 
@@ -144,3 +148,51 @@ def feed_quality_gate(spark: SparkSession, data_dir: str, out_dir: str | None =
     rejected = rejected_values(lines)
     write_dataset(rejected, f"{out_dir}/rejected")
     return read_dataset(spark, f"{out_dir}/rejected", rejected.schema)
+
+
+def listings_on_day(spark: SparkSession, data_dir: str, days: Sequence[dt.date] | None = None) -> DataFrame:
+    """The values that every listing had on given days, by default month ends."""
+    return feed_reports.listings_on_day(listing_history(spark, data_dir), days)
+
+
+def vote_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a place's votes changed far more than they used to."""
+    return feed_reports.vote_jumps(read_table(spark, data_dir, FEED_TABLE))
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Bring the dashboard's location figures in ``store`` up to date with the
+    deliveries loaded since the last refresh. Those of several months are taken in
+    month by month, which bounds what one refresh reads. A new ``store`` starts
+    with the whole feed."""
+    store = store or run_folder(spark, "location-figures")
+    new = delivery_figures.new_deliveries(read_table(spark, data_dir, FEED_TABLE), f"{store}/deliveries")
+    first, last = new.agg(F.min("loaded_at").cast("date"), F.max("loaded_at").cast("date")).first()
+    for end in month_ends(first, last) if first else []:
+        month = (F.col("loaded_at") >= F.lit(end.replace(day=1))) & (F.col("loaded_at") < F.lit(end + dt.timedelta(1)))
+        delivery_figures.refresh_location_figures(new.where(month), store)
+    return delivery_figures.refresh_location_figures(new.where(F.lit(False)), store)
+
+
+def vote_quantiles_by_day(spark: SparkSession, data_dir: str, store: str | None = None,
+                          ranges: Sequence[tuple[dt.date, dt.date]] | None = None) -> DataFrame:
+    """Typical and top votes per location for ranges of drop days, by default
+    months, from summaries in ``store`` that take in new deliveries only."""
+    store = store or run_folder(spark, "vote-summaries")
+    new = delivery_figures.new_deliveries(read_table(spark, data_dir, FEED_TABLE), f"{store}/deliveries")
+    return delivery_figures.vote_quantiles(delivery_figures.summarise_votes(new, store), ranges)
+
+
+def feed_arrivals(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Delivered lines and files per hour, counted as a stream."""
+    return watch_arrivals(spark, table_path(data_dir, FEED_TABLE), store or run_folder(spark, "feed-arrivals"))
+
+
+def misspelt_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of places in one location whose names are one typing error apart."""
+    return place_reports.misspelt_places(read_listings(spark, data_dir))
+
+
+def cuisine_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cuisines that places offer together more often than chance."""
+    return place_reports.cuisine_bundles(read_listings(spark, data_dir))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import read_listings
-from . import feed_reports, reports
+from . import feed_reports, place_reports, reports
 
 
 def listing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,3 +316,15 @@ def place_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every place the five in its location with the most similar cuisines."""
     return reports.similar_restaurants(read_listings(spark, data_dir))
+
+def location_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, ratings and votes by location, type and category, with all subtotals."""
+    return reports.location_type_totals(read_listings(spark, data_dir))
+
+def steadied_location_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locations by mean rating, drawn towards the overall mean where few rows back it."""
+    return reports.steadied_location_ratings(read_listings(spark, data_dir))
+
+def unbeaten_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location the places that no other beats on rating, votes and price together."""
+    return place_reports.unbeaten_places(read_listings(spark, data_dir))

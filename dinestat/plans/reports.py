@@ -466,6 +466,55 @@ def listed_type_summary(listings: DataFrame) -> DataFrame:
         pct2("_online", rows).alias("online_pct"), pct2("_booking", rows).alias("booking_pct"))
 
 
+def location_type_totals(listings: DataFrame) -> DataFrame:
+    """Rows, rated rows, exact mean rating, total votes and truncated mean votes
+    by location, establishment type and listing category, with every subtotal and
+    the grand total. Where a row covers all values of a column, that column is NULL
+    and its ``all_`` flag is true; a NULL of the data has the flag false.
+
+    The rows are summed by all three columns first, so only these sums are
+    repeated for the subtotals, not the rows."""
+    keys = ["location", "rest_type", "listed_type"]
+    sums = {"restaurant_count": F.count("*"), "rated_count": F.count("rate"), "_t": F.sum(tenths("rate")),
+            "total_votes": F.sum("votes"), "_voted": F.count("votes")}
+    cells = listings.groupBy(*keys).agg(*[c.alias(n) for n, c in sums.items()])
+    totals = cells.cube(*keys).agg(
+        *[(F.grouping(k) == 1).alias(f"all_{k}s") for k in keys], *[F.sum(n).alias(n) for n in sums])
+    return totals.select(*keys, *[f"all_{k}s" for k in keys], "restaurant_count", "rated_count",
+                         rmean("_t", "rated_count").alias("avg_rating"), "total_votes",
+                         imean("total_votes", "_voted").alias("avg_votes"))
+
+
+def steadied_location_ratings(listings: DataFrame) -> DataFrame:
+    """Per location its rated rows, exact mean rating, and a steadied mean that is
+    drawn towards the overall mean, the more the fewer rows it rests on.
+
+    How much is learned from the table: the part of a mean's variance that the
+    differences between locations explain, found from the variance within
+    locations and that of their means. Without differences all locations get the
+    overall mean. Whole tenths are summed exactly, and everything after the sums
+    runs over one row per location."""
+    whole = "decimal(38,0)"
+    t, n = F.col("_t").cast(whole), F.col("rated_count").cast(whole)
+    g = rated(listings).groupBy("location").agg(
+        F.count("*").alias("rated_count"), F.sum(tenths("rate")).alias("_t"), F.sum(tenths("rate") * tenths("rate")).alias("_q"))
+    everywhere = Window.partitionBy()
+    g = g.select("*", F.sum("rated_count").over(everywhere).alias("_n"), F.sum("_t").over(everywhere).alias("_all"),
+                 F.count("*").over(everywhere).alias("_groups"))
+    total, groups = F.col("_n").cast("double"), F.col("_groups")
+    # Differences are taken between whole numbers, so nothing is lost to rounding.
+    within = (n * F.col("_q") - t * t).cast("double") / F.col("rated_count")
+    from_overall = (t * F.col("_n") - n * F.col("_all")).cast("double") / total
+    between = from_overall * from_overall / F.col("rated_count")
+    g = g.select("*", F.sum(within).over(everywhere).alias("_ssw"), F.sum(between).over(everywhere).alias("_ssb"),
+                 F.sum(F.col("rated_count").cast("double") * F.col("rated_count")).over(everywhere).alias("_squares"))
+    w = F.try_divide(F.col("_ssw"), total - groups)
+    spread = F.try_divide(F.try_divide("_ssb", groups - 1) - w, F.try_divide(total - F.col("_squares") / total, groups - 1))
+    overall, own = rmean("_all", "_n"), rmean("_t", "rated_count")
+    weight = F.when(spread > 0, F.col("rated_count") * spread / (F.col("rated_count") * spread + w)).otherwise(0.0)
+    return g.select("location", "rated_count", own.alias("avg_rating"), (overall + (own - overall) * weight).alias("steadied_rating"))
+
+
 def place_directory(listings: DataFrame) -> DataFrame:
     """One row per place, a name in a location, however often it is listed or
     spelled: delivered rows, distinct listings, the categories it is listed in,
