@@ -116,3 +116,45 @@ def test_published_notices(spark):
     assert [(r.doc_id, r.licences) for r in got] == [(name, [name]) for name, _ in texts]
     both = {r.doc_id: r.sentences for r in got}
     assert both["Apache-2.0"] == ["apache-notice", "apache-comply"] and both["GPL-2.0-or-later"] == ["gpl-free", "gpl-2-terms"]
+
+
+BSD = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following "
+       "conditions are\nmet:\n\n   * Redistributions of source code must retain the above copyright\nnotice, this list of conditions "
+       "and the following disclaimer.\n   * Redistributions in binary form must reproduce the above\ncopyright notice, this list of "
+       "conditions and the following disclaimer\nin the documentation and/or other materials provided with the\ndistribution.\n")
+ENDORSE = "may be used to endorse or promote products derived from\nthis software without specific prior written permission.\n"
+FREE = """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.
+"""
+SHOWN = [
+    (BSD, ["BSD-2-Clause"]),
+    (BSD + "   * Neither the name of Example Inc. nor the names of its\ncontributors " + ENDORSE, ["BSD-3-Clause"]),
+    (BSD + "3. Neither the name of the copyright holder nor the names of its contributors " + ENDORSE, ["BSD-3-Clause"]),
+    (BSD + "3. The name of the author may not be used to endorse or promote products derived from this software without "
+           "specific prior written permission.", ["BSD-3-Clause"]),
+    ("This project is licensed under the MIT License.", ["MIT"]),
+    ("This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.", ["MIT"]),
+    ("The code is available under the terms of the Apache License 2.0.", ["Apache-2.0"]),
+    ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
+    ("// SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note\n#include <a.h>", ["GPL-2.0-only"]),
+    ("/* SPDX-License-Identifier: (MIT OR Apache-2.0) */ int a;", ["MIT", "Apache-2.0"]),
+    (FREE, ["LGPL-2.1-or-later"]),
+    (FREE.replace("Lesser", "Affero").replace("2.1", "3"), ["AGPL-3.0-or-later"]),
+    ("    GNU AFFERO GENERAL PUBLIC LICENSE\n       Version 3, 19 November 2007\n\n", ["AGPL-3.0"]),
+    ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+    ("To the extent possible under law, Jo Doe has waived all copyright and\nrelated or neighboring rights to This Work.", ["CC0-1.0"]),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+    ("Text. This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
+    ("It is released under GPLv2 or later.", ["GPL-2.0-or-later"]),
+    ("Nobody is licensed under the Apache License, Version 2.1 or the old rules.", []),
+    ("The MIT License and others were compared. The name of the game may not be used.", []),
+]
+
+
+def test_usual_notices(spark):
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(SHOWN)], "doc_id int, text string")
+    got = {r.doc_id: r.licences for r in find_licences(docs).collect()}
+    assert [(t, got[i]) for i, (t, _) in enumerate(SHOWN)] == SHOWN
+    assert find_licences(docs.where("false")).collect() == []
