@@ -26,13 +26,12 @@ def one_typo_apart(names: DataFrame) -> DataFrame:
     """
     name = F.col("name")
     entries = names.select("group", "name", F.explode(F.sequence(F.lit(0), F.char_length(name))).alias("place")).select(
-        "*", F.xxhash64("group", _without(name, F.col("place"))).alias("left"),
+        "*", _without(name, F.col("place")).alias("left"),
         F.when(F.col("place") > 0, F.substring(name, F.col("place"), F.lit(1))).otherwise("").alias("taken"))
     a, b = entries.alias("a"), entries.alias("b")
     place, other = F.col("a.place"), F.col("b.place")
     one_error = ((place == 0) | (other == 0) | (place == other)
                  | ((F.abs(place - other) == 1) & (F.col("a.taken") == F.col("b.taken"))))
-    same = (F.col("a.left") == F.col("b.left")) & (F.col("a.group") == F.col("b.group")) & (
-        _without(F.col("a.name"), place) == _without(F.col("b.name"), other))
+    same = (F.col("a.group") == F.col("b.group")) & (F.col("a.left") == F.col("b.left"))
     return a.join(b, same & (F.col("a.name") < F.col("b.name")) & one_error).select(
         F.col("a.group"), F.col("a.name").alias("one"), F.col("b.name").alias("two")).distinct()
