@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.measures import pct2
+from ..functions.measures import imean_of, pct2
 from .joins import attach
 
 
@@ -31,6 +31,17 @@ def with_group_stats(df: DataFrame, keys: Sequence[str], stats: Mapping[str, Col
     return attach(src, agg, keys, null_safe=(null_keys == "keep"), bounded=bounded)
 
 
+def above_peers(df: DataFrame, value: str, means: Mapping[str, str]) -> DataFrame:
+    """The rows whose ``value`` exceeds the truncated mean of every peer group
+    they belong to. ``means`` names the mean's column for each grouping column. A
+    mean covers all rows of its group, whatever their other columns hold; a row
+    with a NULL in one of the grouping columns has no such peers and is left out."""
+    out = df.dropna(subset=list(means))
+    for key, name in means.items():
+        out = attach(out, df.groupBy(key).agg(imean_of(value).alias(name)), [key], null_safe=False).where(F.col(value) > F.col(name))
+    return out
+
+
 def baseline(df: DataFrame, agg: Column) -> Column:
     """One value aggregated over ``df``, usable in expressions as a scalar
     subquery; Spark evaluates it once, with no collect on the driver."""

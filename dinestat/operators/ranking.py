@@ -9,11 +9,12 @@ rows, since a window would put a hot group in a single task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.measures import imean, pct2
 from .joins import attach, materialize
 
 
@@ -53,35 +54,42 @@ def value_histogram(df: DataFrame, keys: Sequence[str], value: str, *,
 
 
 def with_neighbours(df: DataFrame, keys: Sequence[str], value: str, tiebreak: str, *,
-                    rank_name: str | None = None, previous_name: str = "previous") -> DataFrame:
+                    rank_name: str | None = None, previous_name: str = "previous",
+                    totals: Mapping[str, Column] | None = None) -> DataFrame:
     """Every row with the ``value`` of the row just before it in its group,
     ordered by ``value`` descending (NULL last) then ``tiebreak`` ascending,
-    and optionally its rank.
+    and optionally its rank. ``totals`` adds figures of the whole group, sums
+    over the histogram of its values with ``_rows`` rows each.
 
     The row before a value's first row holds the next larger distinct value;
     every other row follows a row with its own value. The first rows of a
-    value are copies of one listing, and any number of them may exist, so
-    they are written out once and one copy is picked by its position in
-    the written files (a minimum per value, aggregated map-side) rather
-    than by a window that would gather all copies in one task.
+    value are copies of one listing, and any number of them may exist, so the
+    histogram also notes where one copy stands in the input. ``df`` must come from
+    files, whose rows keep their places when they are read again.
     ``tiebreak`` must never be NULL.
     """
-    hist = value_histogram(df, keys, value, tiebreak=tiebreak)
-    joined = attach(df, hist.select(*keys, value, "_above", "_first_id", "_prev_value"),
-                    [*keys, value])
-    firsts = materialize(joined.where(F.col(tiebreak) == F.col("_first_id")), "firsts")
-    firsts = firsts.select("*", F.struct(F.col("_metadata.file_name").alias("f"),
-                                         F.col("_metadata.row_index").alias("r")).alias("__at"))
-    chosen = firsts.groupBy(*keys, value).agg(F.min("__at").alias("__chosen"))
-    firsts = attach(firsts, chosen, [*keys, value])
-    firsts = (firsts.withColumn(previous_name, F.when(F.col("__at") == F.col("__chosen"),
-                                                      F.col("_prev_value")).otherwise(F.col(value)))
-              .drop("__at", "__chosen"))
-    rest = joined.where(F.col(tiebreak) != F.col("_first_id")).withColumn(previous_name, F.col(value))
-    out = firsts.unionByName(rest)
+    placed = df.withColumn("__at", F.struct(tiebreak, F.monotonically_increasing_id()))
+    hist = value_histogram(placed, keys, value, extra=[F.min("__at").alias("__first")])
+    group = Window.partitionBy(*keys)
+    totals = {n: c.over(group) for n, c in (totals or {}).items()}
+    hist = hist.select(*keys, value, "_above", "_prev_value", "__first", *[c.alias(n) for n, c in totals.items()])
+    out = attach(placed, hist, [*keys, value]).withColumn(
+        previous_name, F.when(F.col("__at") == F.col("__first"), F.col("_prev_value")).otherwise(F.col(value)))
     if rank_name:
         out = out.withColumn(rank_name, F.col("_above") + 1)
-    return out.drop("_above", "_first_id", "_prev_value")
+    return out.drop("_above", "_prev_value", "__at", "__first")
+
+
+def leaderboard(df: DataFrame, keys: Sequence[str], value: str, tiebreak: str, *, rank_name: str = "rank_no",
+                mean_name: str = "group_mean", share_name: str = "share_pct", gap_name: str = "gap") -> DataFrame:
+    """Every row with its rank by ``value`` in its group, the group's truncated
+    mean, the row's rounded percentage of the group's total, and the gap to the
+    row ranked just above it. See :func:`with_neighbours` for the order. One
+    histogram carries all of it, so the rows are joined once."""
+    out = with_neighbours(df, keys, value, tiebreak, rank_name=rank_name, previous_name="__previous", totals={
+        "__total": F.sum(F.col(value) * F.col("_rows")), "__counted": F.sum(F.when(F.col(value).isNotNull(), F.col("_rows")))})
+    return (out.withColumn(mean_name, imean("__total", "__counted")).withColumn(share_name, pct2(value, "__total"))
+            .withColumn(gap_name, F.col(value) - F.col("__previous")).drop("__total", "__counted", "__previous"))
 
 
 def global_ranks(df: DataFrame, value: str, tiebreak: str, *, rank_name: str = "rank_no",

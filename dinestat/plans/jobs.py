@@ -10,7 +10,6 @@ cluster) and never remove anything.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -61,8 +60,9 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_listings_table(spark: SparkSession, data_dir: str, database: str = "dinestat",
                             table: str = "listings", location: str | None = None) -> DataFrame:
     """Save the listings as ``database.table`` and read them back by name. The
-    data lies in ``location``, or in a new folder of the session's warehouse."""
-    root = location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{database}-{uuid.uuid4().hex}"
+    data lies in ``location``, or in a folder of the session's warehouse that is
+    always the same, so a rerun replaces the earlier copy."""
+    root = location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{database}-tables"
     return register_table(read_listings(spark, data_dir), database, table, location=f"{root}/{table}")
 
 

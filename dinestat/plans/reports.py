@@ -27,10 +27,10 @@ from ..operators.alike import most_alike
 from ..operators.groups import (dominant_category, flag_count, flag_stats, group_summary, leading_categories,
                                 rows_in_top_groups, top_groups)
 from ..operators.joins import attach, materialize
-from ..operators.peers import baseline, share_of_total, with_group_stats
+from ..operators.peers import above_peers, baseline, share_of_total, with_group_stats
 from ..operators.profile import column_profile as _column_profile
 from ..operators.profile import profile
-from ..operators.ranking import (concentration, global_ranks, rows_at_nth_highest,
+from ..operators.ranking import (concentration, global_ranks, leaderboard, rows_at_nth_highest,
                                  top_n_per_group, value_histogram, with_neighbours)
 from ..operators.segments import (band, cohort_means, log_score, percentile_thresholds,
                                   quadrant)
@@ -241,15 +241,8 @@ def gap_to_type_avg(listings: DataFrame) -> DataFrame:
 def above_location_and_type(listings: DataFrame) -> DataFrame:
     """Each mean covers all rows of its key, whatever the other key holds;
     rows missing either key are dropped afterwards."""
-    loc = listings.groupBy("location").agg(imean_of("votes").alias("avg_location_votes"))
-    typ = listings.groupBy("rest_type").agg(imean_of("votes").alias("avg_type_votes"))
-    rows = listings.where(F.col("location").isNotNull() & F.col("rest_type").isNotNull())
-    out = attach(rows, loc, LOCATION, null_safe=False)
-    out = attach(out, typ, ["rest_type"], null_safe=False)
-    return (out.where((F.col("votes") > F.col("avg_location_votes"))
-                      & (F.col("votes") > F.col("avg_type_votes")))
-            .select("listing_id", "name", "location", "rest_type", "votes",
-                    "avg_location_votes", "avg_type_votes"))
+    return above_peers(listings, "votes", {"location": "avg_location_votes", "rest_type": "avg_type_votes"}).select(
+        "listing_id", "name", "location", "rest_type", "votes", "avg_location_votes", "avg_type_votes")
 
 
 # --- services ----------------------------------------------------------------
@@ -408,16 +401,9 @@ def gap_to_previous(listings: DataFrame) -> DataFrame:
 
 
 def location_leaderboard(listings: DataFrame) -> DataFrame:
-    rows = listings.select("listing_id", "name", "location", "votes")
-    ranked = with_neighbours(rows, LOCATION, "votes", "listing_id",
-                             rank_name="location_rank", previous_name="_previous")
-    stats = listings.groupBy("location").agg(
-        imean_of("votes").alias("avg_location_votes"), F.sum("votes").alias("_total"))
-    out = attach(ranked, stats, LOCATION)
-    return out.select(
-        "listing_id", "name", "location", "votes", "location_rank", "avg_location_votes",
-        pct2("votes", "_total").alias("vote_contribution_pct"),
-        (F.col("votes") - F.col("_previous")).alias("difference_from_previous"))
+    return leaderboard(
+        listings.select("listing_id", "name", "location", "votes"), LOCATION, "votes", "listing_id", rank_name="location_rank",
+        mean_name="avg_location_votes", share_name="vote_contribution_pct", gap_name="difference_from_previous")
 
 
 # --- bands, segments and scores -----------------------------------------------

@@ -338,3 +338,44 @@ def test_rating_and_votes_that_disagree(spark):
     small = listings(spark, rows)
     assert [r.name for r in R.high_rating_low_votes(small).collect()] == ["Ash"]
     assert [r.name for r in R.high_votes_low_rating(small).collect()] == ["Dee"]
+
+
+def test_scan_and_preview(df):
+    assert sorted(map(tuple, R.listing_scan(df).collect()), key=str) == sorted((r + ("Dining",) for r in ROWS), key=str)
+    assert [r.listing_id for r in R.preview_rows(df).collect()] == [1, 2, 3, 4, 5]
+
+
+def test_dense_locations(spark):
+    rows = [(i, "x", "Big" if i < 501 else "Even") + (None,) * 7 for i in range(1001)]
+    got = [tuple(r) for r in R.dense_locations(listings(spark, rows)).collect()]
+    assert got == [("Big", 501)]
+
+
+def test_types_above_overall(df):
+    # Overall 28.4 / 8 = 3.55 and 3401 / 8 = 425 votes. Cafes: 14.4 / 4 = 3.6 but 250 votes. Bars: 3.5.
+    # Diners: 10.3 / 3 = 3.43. With a rated bar of 4.9 and 2,000 votes, bars have 11.9 / 3 = 3.97 and 933 votes.
+    assert R.types_above_overall(df).collect() == []
+    more = df.union(df.sparkSession.createDataFrame(
+        [(12, "Kelp", "Solo", "Bar", None, None, None, 4.9, 2000, None, "Dining")], LISTING_SCHEMA))
+    assert [(r.rest_type, round(r.avg_rating, 6), r.avg_votes) for r in R.types_above_overall(more).collect()] == [
+        ("Bar", round(11.9 / 3, 6), 933)]
+
+
+def test_location_counts_on_rows(df):
+    got = {r.listing_id: r.restaurant_count for r in R.with_location_count(df).collect()}
+    assert got == {1: 5, 2: 5, 3: 5, 4: 5, 5: 5, 6: 3, 7: 3, 8: 3, 11: 1}
+
+
+def test_rows_in_locations_with_most_votes(spark):
+    votes = {"a": 60, "b": 50, "c": 40, "d": 30, "e": 20, "f": 10}
+    rows = [(i, loc, loc) + (None,) * 5 + (v, None) for i, (loc, v) in enumerate(votes.items())] + [
+        (9, "second", "f", None, None, None, None, None, 15, None)]  # f now has 25, more than e
+    assert sorted(r.name for r in R.rows_in_top_vote_locations(listings(spark, rows)).collect()) == ["a", "b", "c", "d", "f", "second"]
+
+
+def test_leaderboard_counts_copies_of_a_row_once_each(df):
+    copies = df.union(df.where("listing_id IN (1, 3)"))
+    rows = R.location_leaderboard(copies).where("location = 'BTM'").collect()
+    got = sorted((r.listing_id, r.location_rank, r.difference_from_previous is None, r.difference_from_previous or 0) for r in rows)
+    assert got == [(1, 1, False, 0), (1, 1, True, 0), (2, 1, False, 0), (3, 4, False, -300), (3, 4, False, 0),
+                   (4, 6, False, -599), (5, 7, False, -2)]

@@ -43,3 +43,17 @@ def test_register_twice_keeps_one_copy(spark, small_dir, scratch):
     again = jobs.register_listings_table(spark, small_dir, "dinestat_test", "listings", scratch)
     assert again.count() == n == read_listings(spark, small_dir).count()
     assert spark.table("dinestat_test.listings").schema == read_listings(spark, small_dir).schema
+
+
+def test_registering_again_replaces_the_data(spark, small_dir):
+    """Also after a restart has lost the catalog but not the folder."""
+    def folder():
+        path = spark.table("dinestat_again.listings").select("_metadata.file_path").first()[0]
+        return path.rsplit("/", 1)[0].removeprefix("file:")
+
+    n = jobs.register_listings_table(spark, small_dir, "dinestat_again").count()
+    first = folder()
+    assert jobs.register_listings_table(spark, small_dir, "dinestat_again").count() == n and folder() == first
+    spark.sql("DROP TABLE dinestat_again.listings")
+    assert jobs.register_listings_table(spark, small_dir, "dinestat_again").count() == n and folder() == first
+    assert spark.read.parquet(first).count() == n
