@@ -29,13 +29,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest
-    id, once if its row repeats. Documents without an id are in no group and stay."""
-    named = docs.where(F.col("doc_id").isNotNull())
-    groups = simhash_groups(named)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return named.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns).union(
-        docs.where(F.col("doc_id").isNull()))
+    """One document of each group of near copies: the first in the table. Rows
+    are told apart by their place there, so different texts that share an id, or
+    have none, are judged each for itself. ``docs`` must be read from files."""
+    placed = docs.select(F.monotonically_increasing_id().alias("place"), F.struct("*").alias("row"))
+    groups = simhash_groups(placed.select("place", F.col("row.text").alias("text")), id_col="place")
+    copies = groups.where(F.col("place") != F.col("component_id")).select("place")
+    return placed.join(copies, "place", "left_anti").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
