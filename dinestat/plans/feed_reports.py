@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.measures import imean, pct2, rmean, tenths
+from ..functions.parsing import YES
 from ..operators.joins import attach
 from ..operators.ranking import top_n_per_group
 from ..operators.spans import held_on, month_ends
@@ -123,6 +125,42 @@ def listings_on_day(history: DataFrame, days: Sequence[dt.date] | None = None) -
     return held_on(history, days).select("day", *LISTING_KEY, "valid_from", *HISTORY_VALUES)
 
 
+def location_trend(history: DataFrame) -> DataFrame:
+    """Every location month by month: its listings at the month's end, those that
+    are new, exact mean rating, truncated mean votes and the share with online
+    ordering. ``history`` (see :func:`listing_history`) should be a written table,
+    as its latest day is looked up first.
+
+    A version counts from the month in which it starts and is taken off again in
+    the month in which the next one starts. So each month is a running total of
+    whole numbers per location, and no version is repeated for the months that it
+    spans.
+    """
+    last = history.agg(F.max("valid_from")).first()[0]
+    if last is None:
+        last = dt.date(1970, 1, 1)  # no versions, so no rows either
+    sums = {"restaurant_count": F.lit(1), "_rated": F.col("rate").isNotNull().cast("long"), "_tenths": tenths("rate"),
+            "_voted": F.col("votes").isNotNull().cast("long"), "_votes": F.col("votes"),
+            "_online": F.coalesce(F.col("online_order") == YES, F.lit(False)).cast("long")}
+    begun = history.select("location", F.trunc("valid_from", "month").alias("month"), *[v.alias(c) for c, v in sums.items()])
+    ended = history.where(F.col("valid_to").isNotNull()).select(
+        "location", F.trunc("valid_to", "month").alias("month"), *[(-v).alias(c) for c, v in sums.items()])
+    # Only a listing's first version isn't balanced by the end of another.
+    changes = begun.union(ended).groupBy("location", "month").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums]).withColumn("new_count", F.col("restaurant_count"))
+    in_order = Window.partitionBy("location").orderBy("month")
+    totals = changes.select("location", "month", "new_count", F.lead("month").over(in_order).alias("_next"),
+                            *[F.sum(c).over(in_order).alias(c) for c in sums])
+    until = F.coalesce(F.add_months("_next", -1), F.trunc(F.lit(last), "month"))
+    months = totals.withColumn("_first", F.col("month")).withColumn(
+        "month", F.explode(F.sequence("_first", until, F.expr("INTERVAL 1 MONTH"))))
+    return months.select(
+        "month", "location", "restaurant_count",
+        F.when(F.col("month") == F.col("_first"), F.col("new_count")).otherwise(0).alias("new_count"),
+        rmean("_tenths", "_rated").alias("avg_rating"), imean("_votes", "_voted").alias("avg_votes"),
+        pct2("_online", "restaurant_count").alias("online_pct"))
+
+
 def vote_jumps(feed: DataFrame, factor: int = 5) -> DataFrame:
     """Days on which a place's votes changed by more than ``factor`` times the
     mean size of its earlier changes, of which there must be two. A place's votes

@@ -26,6 +26,7 @@ from ..sources.tables import FEED_TABLE, PLAIN_FEED_TABLE, read_listings, read_t
 from ..streaming.arrivals import watch_arrivals
 from ..streaming.feed_landing import land_feed, read_raw_feed
 from . import delivery_figures, feed_reports, place_reports
+from .listing_merge import merge_feed
 from .reports import performance_dashboard
 
 
@@ -155,6 +156,21 @@ def listings_on_day(spark: SparkSession, data_dir: str, days: Sequence[dt.date]
     return feed_reports.listings_on_day(listing_history(spark, data_dir), days)
 
 
+def location_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings, newcomers, ratings, votes and online ordering per location and month."""
+    return feed_reports.location_trend(listing_history(spark, data_dir))
+
+
+def merge_feed_into_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The listings table brought up to date with the feed, written to ``out_dir``
+    and read back. The table itself stays as it is, so a rerun writes the same."""
+    out_dir = out_dir or run_folder(spark, "merged-listings")
+    history = feed_reports.listing_history(read_table(spark, data_dir, FEED_TABLE))
+    merged = merge_feed(read_listings(spark, data_dir), history)
+    write_dataset(merged, out_dir)
+    return read_dataset(spark, out_dir, merged.schema)
+
+
 def vote_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a place's votes changed far more than they used to."""
     return feed_reports.vote_jumps(read_table(spark, data_dir, FEED_TABLE))
@@ -196,3 +212,8 @@ def misspelt_places(spark: SparkSession, data_dir: str) -> DataFrame:
 def cuisine_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cuisines that places offer together more often than chance."""
     return place_reports.cuisine_bundles(read_listings(spark, data_dir))
+
+
+def expected_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating that places like it get, for every place."""
+    return place_reports.expected_ratings(read_listings(spark, data_dir))

@@ -16,7 +16,8 @@ from dinestat.schema import RAW_FEED_SCHEMA, RAW_FIELDS
 from .compare import differences, duckdb_views
 
 JOBS = ["feed_delivery_report", "current_feed_lines", "unique_listings", "feed_lateness_by_day",
-        "listing_history", "feed_quality_gate", "listings_on_day", "vote_jumps", "dashboard_refresh", "feed_arrivals"]
+        "listing_history", "feed_quality_gate", "listings_on_day", "vote_jumps", "dashboard_refresh", "feed_arrivals",
+        "location_trend"]
 
 
 @pytest.mark.parametrize("name", JOBS)
