@@ -12,6 +12,8 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark.sql import types as T
 
 from ..operators.joins import materialize
 from .carried import carried
-from .text_arrays import byte_class, combine, fold_table, hash_words, text_runs, word_bounds
+from .text_arrays import byte_class, combine, fold_table, hash_words, text_pieces, word_bounds
 
 WINDOW_WORDS = 13
 GRAM_WORDS = 5
@@ -34,10 +36,17 @@ _WORD = byte_class((48, 57), (97, 122), (128, 255))
 
 
 def _word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for first, data, at in text_runs(texts):
-        data = _FOLD[data]
-        starts, ends, words_at = word_bounds(data, at, _WORD)
-        yield first, hash_words(data, starts, ends), words_at
+    """For runs of texts: the first text's index, the hash of every word, and
+    where each text starts in them. Of a long text only the hashes are held whole."""
+    for first, pieces in groupby(text_pieces(texts, _WORD[_FOLD]), key=itemgetter(0)):
+        words = []
+        for _, data, at in pieces:
+            data = _FOLD[data]
+            starts, ends, words_at = word_bounds(data, at, _WORD)
+            words.append(hash_words(data, starts, ends))
+        if len(words) > 1:
+            words_at = np.array([0, sum(map(len, words))])
+        yield first, np.concatenate(words), words_at
 
 
 def _gram_hashes(words: np.ndarray, length: int) -> np.ndarray:

@@ -4,6 +4,8 @@ applying its weights to every text."""
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,8 @@ from .carried import carried
 FEATURE_BITS = 20
 
 # (texts) -> for each run of texts: index of the first text, number of texts,
-# and for each feature found its text's place in the run and its number.
+# and for each feature found its text's place in the run and its number. A very
+# long text may come in several runs.
 Features = Callable[[pa.Array], Iterator[tuple[int, int, np.ndarray, np.ndarray]]]
 
 
@@ -24,6 +27,16 @@ def feature_numbers(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - FEATURE_BITS)).astype("i4")
 
 
+def _of_whole_texts(found: Iterable[tuple]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """The same runs, with those of one long text made one."""
+    for first, runs in groupby(found, key=itemgetter(0)):
+        _, n, text, feature = next(runs)
+        for run in runs:
+            feature = np.union1d(feature, run[3])
+            text = np.zeros(len(feature), "i8")
+        yield first, n, text, feature
+
+
 def fit_weights(docs: DataFrame, labels: DataFrame, *, id_col: str, text_col: str, label_col: str, max_examples: int,
                 features: Features, fit: Callable[[list[np.ndarray], np.ndarray], np.ndarray]) -> np.ndarray:
     """The weights that ``fit`` makes of up to ``max_examples`` labelled rows:
@@ -42,7 +55,7 @@ def fit_weights(docs: DataFrame, labels: DataFrame, *, id_col: str, text_col: st
         found, wanted = [], []
         for batch in batches:
             wanted.append(batch.column("label").to_numpy())
-            for _, n, text, feature in features(batch.column("text")):
+            for _, n, text, feature in _of_whole_texts(features(batch.column("text"))):
                 found += [np.unique(f) for f in np.split(feature[np.argsort(text, kind="stable")],
                                                          np.cumsum(np.bincount(text, minlength=n))[:-1])]
         label = np.concatenate(wanted) if wanted else np.zeros(0, "i4")
@@ -77,7 +90,7 @@ def score_texts(docs: DataFrame, *, id_col: str, text_col: str, features: Featur
         known = weights != 0
         for batch in batches:
             scores = np.zeros(len(batch))
-            for first, n, text, feature in features(batch.column("text")):
+            for first, n, text, feature in _of_whole_texts(features(batch.column("text"))):
                 keep = known[feature]
                 pairs = np.unique((text[keep].astype("i8") << FEATURE_BITS) | feature[keep])
                 sums = np.bincount(pairs >> FEATURE_BITS, weights[pairs & ((1 << FEATURE_BITS) - 1)], minlength=n)

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from . import text_arrays
 from .text_arrays import text_runs
 
 ORDER = 4
@@ -50,12 +51,45 @@ def _readable(texts: pa.Array) -> pa.Array:
     return pa.array([(t or b"").decode("utf-8", "replace") for t in texts.cast(pa.binary()).to_pylist()], pa.string())
 
 
+_NONE = np.zeros(ORDER - 1, "i4")
+
+
+def _codes(points: np.ndarray, at: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The codes of the texts that start ``at`` these code points, where each
+    text starts in them, and the last letters. ``last`` are those before the first text."""
+    letters = letter_classes()[points]
+    before = np.append(np.zeros(1, "u1"), letters[:-1])[:len(letters)]
+    before[at[:-1][at[:-1] < len(letters)]] = last[-1]
+    kept = np.flatnonzero((letters > 0) | (before > 0))
+    starts = np.searchsorted(kept, at)
+    # Blanks before each text keep it apart from the one before.
+    places = np.arange(len(kept)) + np.repeat(np.arange(1, len(at)) * (ORDER - 1), np.diff(starts))
+    line = np.zeros(len(kept) + len(at) * (ORDER - 1), "i4")
+    line[:ORDER - 1] = last
+    line[places] = letters[kept]
+    codes = line.copy()
+    for back in range(1, ORDER):
+        codes[back:] |= line[:-back] << (BITS * back)
+    return codes[places], starts, line[len(kept):len(kept) + ORDER - 1]
+
+
 def letter_runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For runs of texts: the first text's index, the code of the ``ORDER``
     characters that end at each character, and where each text starts in
     them. What lies between words counts as one blank, and so does what
-    precedes a text."""
+    precedes a text. A very long text comes in several runs with the same index."""
     for first, data, at in text_runs(texts):
+        if len(data) > text_arrays.RUN_BYTES:
+            begin, last = 0, _NONE
+            while begin < len(data):
+                end = begin + text_arrays.RUN_BYTES
+                while end < len(data) and data[end] & 0xC0 == 0x80:  # within a character
+                    end += 1
+                points = np.frombuffer(data[begin:end].tobytes().decode("utf-8", "replace").encode("utf-32-le"), "u4")
+                codes, starts, last = _codes(points, np.array([0, len(points)]), last)
+                yield first, codes, starts
+                begin = end
+            continue
         try:
             points = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), "u4")
         except UnicodeDecodeError:
@@ -64,19 +98,8 @@ def letter_runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
             continue
         if len(points) < len(data):
             at = np.append(0, np.cumsum((data & 0xC0) != 0x80))[at]
-        letters = letter_classes()[points]
-        before = np.append(np.zeros(1, "u1"), letters[:-1])[:len(letters)]
-        before[at[:-1][at[:-1] < len(letters)]] = 0
-        kept = np.flatnonzero((letters > 0) | (before > 0))
-        starts = np.searchsorted(kept, at)
-        # Blanks before each text keep it apart from the one before.
-        places = np.arange(len(kept)) + np.repeat(np.arange(1, len(at)) * (ORDER - 1), np.diff(starts))
-        line = np.zeros(len(kept) + len(at) * (ORDER - 1), "i4")
-        line[places] = letters[kept]
-        codes = line.copy()
-        for back in range(1, ORDER):
-            codes[back:] |= line[:-back] << (BITS * back)
-        yield first, codes[places], starts
+        codes, starts, _ = _codes(points, at, _NONE)
+        yield first, codes, starts
 
 
 def count_runs(examples: DataFrame, text_col: str, lang_col: str) -> DataFrame:
@@ -171,9 +194,9 @@ def cross_entropies(models: LanguageModels, places: np.ndarray, texts: pa.Array)
         n = np.diff(starts)
         full = np.flatnonzero(n)
         if len(full):
-            costs[first + full] = -np.add.reduceat(logs, starts[full], axis=0) / n[full, None]
-        sizes[first:first + len(n)] = n
-    return costs, sizes
+            costs[first + full] -= np.add.reduceat(logs, starts[full], axis=0)
+        sizes[first:first + len(n)] += n
+    return costs / np.maximum(sizes, 1)[:, None], sizes
 
 
 def identify_languages(docs: DataFrame, examples: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
@@ -187,7 +210,8 @@ def identify_languages(docs: DataFrame, examples: DataFrame, *, id_col: str = "d
     The models are counted over all rows of ``examples`` that have a text and
     a language. A text that is null or has no letter gets ``NO_LANGUAGE`` and
     score 0, and so does every text if there are no examples. Of equally
-    likely languages the first by name is taken. Rows may repeat.
+    likely languages the first by name is taken. Rows may repeat. Very long texts
+    are read whole, piece by piece. Without documents the result is empty.
     """
     # A row for each language and run of letter classes, so of bounded number.
     counts = count_runs(examples, text_col, lang_col).toArrow()

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from .labelled_texts import FEATURE_BITS, feature_numbers, fit_weights, score_texts, sigmoid
-from .text_arrays import byte_class, fold_table, grams, hash_words, text_runs, word_bounds
+from .text_arrays import byte_class, fold_table, grams, hash_words, text_pieces, word_bounds
 
 MAX_EXAMPLES = 8000
 SMOOTHING = 1.0
@@ -34,7 +34,8 @@ _REPEATED = np.uint64(0xD6E8FEB86659FD93)
 def token_features(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Tokens, pairs of tokens, and runs of one to four token shapes, where a
     token equal to the one before it has a shape of its own."""
-    for first, data, at in text_runs(texts):
+    before = -1
+    for first, data, at in text_pieces(texts, _TOKEN, overlap=SHAPE_GRAMS + 1):
         starts, ends, words_at = word_bounds(data, at, _TOKEN)
         words = hash_words(_FOLD[data], starts, ends)
         shape = _SHAPE[data]
@@ -43,11 +44,14 @@ def token_features(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.n
         shape_at = np.append(0, np.cumsum(changes))[at]
         shape = shape[changes]
         shapes = hash_words(shape, *word_bounds(shape, shape_at, _TOKEN)[:2])
-        shapes[1:][words[1:] == words[:-1]] = _REPEATED
         text = np.repeat(np.arange(len(at) - 1), np.diff(words_at))
+        shapes[1:][(words[1:] == words[:-1]) & (text[1:] == text[:-1])] = _REPEATED
         found = [(words, np.arange(len(words))), grams(words, words_at, (1,)), (shapes * _REPEATED, np.arange(len(words)))]
         found += [grams(shapes, words_at, tuple(range(1, n))) for n in range(2, SHAPE_GRAMS + 1)]
-        yield (first, len(at) - 1, np.concatenate([text[f[1]] for f in found]),
+        if first == before:  # the first token's are known from the piece before, and its shape depends on that
+            found = [(hashes[at > 0], at[at > 0]) for hashes, at in found]
+        before = first
+        yield (first, len(words_at) - 1, np.concatenate([text[f[1]] for f in found]),
                feature_numbers(np.concatenate([f[0] for f in found])))
 
 
@@ -118,7 +122,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
     columns in ``keep`` as the struct ``kept``.
 
     Null and empty texts get the score of no evidence. Copies get equal
-    scores. At most ``max_examples`` labelled rows are learned from; with no
+    scores. Very long texts are read whole, piece by piece. Without documents the
+    result is empty. At most ``max_examples`` labelled rows are learned from; with no
     labels of both kinds every score is 0.5.
     """
     weights = fit_weights(docs, labels, id_col=id_col, text_col=text_col, label_col=label_col,

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are taken in runs of about this many bytes, which bounds the working
-# arrays; a longer text makes a run of its own.
+# arrays; a longer text makes a run of its own, or several pieces.
 RUN_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
@@ -85,6 +85,49 @@ def text_runs(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarr
         first = last
 
 
+def _gap(data: np.ndarray, at: int, is_word: np.ndarray) -> int:
+    """The first byte from ``at`` on that is in no word, or the end."""
+    for at in range(at, len(data), 4096):
+        inside = is_word[data[at:at + 4096]]
+        if not inside.all():
+            return at + int(inside.argmin())
+    return len(data)
+
+
+def _words_back(data: np.ndarray, begin: int, end: int, is_word: np.ndarray, words: int) -> int:
+    """Where the last ``words`` words before ``end`` start; ``begin`` if there
+    are no more than these from there on."""
+    size = 4096
+    while words:
+        low = max(begin, end - size)
+        inside = is_word[data[low:end]]
+        starts = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
+        if len(starts) >= words:
+            return low + int(starts[-words])
+        if low == begin:
+            return begin
+        size *= 2
+    return end
+
+
+def text_pieces(texts: pa.Array, is_word: np.ndarray, overlap: int = 0) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """As :func:`text_runs`, but a text longer than a run comes in pieces, each a
+    run of its own with the same first text. They are cut between words, and each
+    begins with the last ``overlap`` words of the one before, so that no
+    combination of words is lost. Only very long words make longer pieces."""
+    for first, data, at in text_runs(texts):
+        if len(data) <= RUN_BYTES:
+            yield first, data, at
+            continue
+        begin = end = 0
+        while end < len(data):
+            end = _gap(data, end + RUN_BYTES, is_word)
+            following = _words_back(data, begin, end, is_word, overlap)
+            if following > begin or end == len(data):
+                yield first, data[begin:end], np.array([0, end - begin])
+                begin = following
+
+
 def word_bounds(data: np.ndarray, at: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of each word of a run, and for each text the number
     of words before it. ``is_word`` is a table of 256 flags. A word never

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from .labelled_texts import FEATURE_BITS, feature_numbers, fit_weights, score_texts, sigmoid
-from .text_arrays import byte_class, fold_table, grams, hash_words, text_runs, word_bounds
+from .text_arrays import byte_class, fold_table, grams, hash_words, text_pieces, word_bounds
 
 MAX_EXAMPLES = 8000
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 10.0, 1.0
@@ -29,7 +29,7 @@ _WORD = byte_class((48, 57), (97, 122), (128, 255))
 
 def word_features(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Words, their stems, pairs of neighbours, and pairs with a word between them."""
-    for first, data, at in text_runs(texts):
+    for first, data, at in text_pieces(texts, _WORD[_FOLD], overlap=3):
         data = _FOLD[data]
         starts, ends, at = word_bounds(data, at, _WORD)
         words = hash_words(data, starts, ends)
@@ -74,7 +74,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id"
     columns in ``keep`` as the struct ``kept``.
 
     Null, empty and wordless texts get the score of no evidence. Copies get
-    equal scores. At most ``max_examples`` labelled rows are learned from; with
+    equal scores. Very long texts are read whole, piece by piece. Without documents
+    the result is empty. At most ``max_examples`` labelled rows are learned from; with
     no labels of both kinds every score is 0.5.
     """
     weights = fit_weights(docs, labels, id_col=id_col, text_col=text_col, label_col=label_col,
