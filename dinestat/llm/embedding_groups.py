@@ -9,6 +9,7 @@ decides.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,17 +20,22 @@ from pyspark.sql import functions as F
 from ..operators.joins import materialize
 from .components import connected_components
 
-# Rows read to choose the pivots from; their number does not grow.
-PIVOT_SAMPLE = 4096
-PIVOTS = 256
+# Fewest and most pivots. In between their number grows with the square root of
+# the vectors' number, so that lists grow no faster than that.
+PIVOTS = (256, 8192)
+# Rows read for each pivot, to choose the pivots from.
+SAMPLE_ROWS = 4
 # Nearest pivots that describe a vector, lists it is entered in, and pivots a
 # pair must share to be a candidate. On random directions in 64 dimensions
-# these find about 98 % of the pairs at a cosine of 0.9, and nearly all above.
-PREFIX = 12
-LISTS = 4
+# these find 99.9 % of the pairs at a cosine of 0.9 with 256 pivots and 98.7 %
+# with 2,048, and more of the closer ones.
+PREFIX = 16
+LISTS = 6
 SHARED = 3
 # A list is cut into parts of about this many vectors; a task compares two.
 PART_ROWS = 2048
+# Vectors of a part that are compared with all others at a time.
+_STRIP = 256
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -44,7 +50,12 @@ def _stack(vectors: Iterable, dims: int) -> np.ndarray:
     return _unit(out / np.abs(out).max(axis=1, keepdims=True)) if len(out) else out
 
 
-def choose_pivots(sample: np.ndarray, count: int = PIVOTS) -> np.ndarray:
+def pivot_count(vectors: int) -> int:
+    """How many pivots an index of so many different vectors has."""
+    return min(max(4 * math.isqrt(vectors), PIVOTS[0]), PIVOTS[1])
+
+
+def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
     """Up to ``count`` rows of ``sample`` that lie far from each other: each
     next one is the row farthest from those chosen. A large group of near
     copies in the sample gives one pivot, not many."""
@@ -58,13 +69,12 @@ def choose_pivots(sample: np.ndarray, count: int = PIVOTS) -> np.ndarray:
     return sample[chosen]
 
 
-def _pivot_sets(prefixes: np.ndarray) -> np.ndarray:
-    """Each row's pivots as bits of 64-bit words."""
-    words = np.zeros((len(prefixes), PIVOTS // 64), "u8")
-    rows = np.arange(len(prefixes))
-    for column in prefixes.T:
-        words[rows, column >> 6] |= np.uint64(1) << (column & 63).astype("u8")
-    return words
+def _marks(numbers: np.ndarray, count: int) -> np.ndarray:
+    """A row of ``count`` flags for each row of ``numbers``. The product of two
+    such rows is how many numbers they share."""
+    flags = np.zeros((len(numbers), count), "f4")
+    flags[np.arange(len(numbers))[:, None], numbers] = 1
+    return flags
 
 
 def _part_links(rows: pd.DataFrame, pivot: int, both: bool, min_cosine: float, dims: int) -> pd.DataFrame:
@@ -73,8 +83,10 @@ def _part_links(rows: pd.DataFrame, pivot: int, both: bool, min_cosine: float, d
     is linked to, and one link of each vector to its group's first vector."""
     rows = rows.sort_values(["side", "id"], ignore_index=True)
     ids, copies, vectors = rows["id"].to_numpy(), rows["copies"].to_numpy(), _stack(rows["vector"], dims)
-    prefixes = np.stack(rows["pivots"]).astype("i8")
-    sets, lists = _pivot_sets(prefixes), prefixes[:, :LISTS]
+    pivots, prefixes = np.unique(np.stack(rows["pivots"]), return_inverse=True)
+    described = _marks(prefixes, len(pivots))
+    lower = _marks(prefixes[:, :LISTS], len(pivots))[:, pivots < pivot]
+    shared = min(SHARED, prefixes.shape[1])
     found, root = np.zeros(len(ids), "i8"), np.arange(len(ids))
 
     def top(i: int) -> int:
@@ -82,15 +94,16 @@ def _part_links(rows: pd.DataFrame, pivot: int, both: bool, min_cosine: float, d
             root[i] = i = root[root[i]]
         return i
 
-    begin = int((rows["side"] == 0).sum()) if both else 0
-    for i in range(begin if both else len(ids)):
-        other = np.arange(max(begin, i + 1), len(ids))
-        other = other[np.bitwise_count(sets[other] & sets[i]).sum(1) >= min(SHARED, prefixes.shape[1])]
-        other = other[vectors[other] @ vectors[i] >= min_cosine]
-        lower = lists[i][lists[i] < pivot]
-        if len(lower) and len(other):
-            other = other[~np.isin(lists[other], lower).any(1)]
-        if len(other):
+    ones = int((rows["side"] == 0).sum()) if both else len(ids)
+    for first in range(0, ones, _STRIP):
+        strip, others = slice(first, min(first + _STRIP, ones)), slice(ones if both else first, None)
+        near = described[strip] @ described[others].T >= shared
+        near &= vectors[strip] @ vectors[others].T >= min_cosine
+        near &= lower[strip] @ lower[others].T == 0
+        if not both:
+            near = np.triu(near, 1)
+        for i in np.flatnonzero(near.any(1)).tolist():
+            other, i = others.start + np.flatnonzero(near[i]), first + i
             found[i] += copies[other].sum()
             found[other] += copies[i]
             for j in {top(k) for k in np.unique(root[other]).tolist()}:
@@ -106,12 +119,23 @@ def _compare(min_cosine: float, dims: int):
     return run
 
 
-def _describe(pivots, dims: int):
+def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    """The numbers of each vector's ``PREFIX`` nearest pivots, nearest first, as
+    seen from ``centre``. Of equally near pivots the lower number comes first."""
+    ties = centre @ pivots.T + np.arange(len(pivots)) * 1e-12
+    rows, out = max(1, (1 << 22) // len(pivots)), []
+    for first in range(0, len(vectors), rows):
+        far = ties - vectors[first:first + rows] @ pivots.T
+        top = np.argpartition(far, PREFIX, axis=1)[:, :PREFIX] if len(pivots) > PREFIX else np.argsort(far, axis=1)
+        out.append(np.take_along_axis(top, np.take_along_axis(far, top, axis=1).argsort(axis=1), axis=1))
+    return np.concatenate(out).astype("i2")
+
+
+def _describe(index, dims: int):
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            near = _stack(batch["vector"], dims) @ pivots.value.T
-            order = np.argsort(-near, axis=1, kind="stable")[:, :PREFIX].astype("i2")
-            yield batch.assign(pivots=list(order))
+            if len(batch):
+                yield batch.assign(pivots=list(nearest_pivots(_stack(batch["vector"], dims), *index.value)))
     return run
 
 
@@ -126,7 +150,9 @@ def embedding_groups(vectors: DataFrame, *, id_col: str = "vec_id", vector_col:
     links with nothing, and so does a row without an id. Equal vectors are one
     class from the start. A shorter vector counts as if zeros followed it.
     The index covers every vector; only the pivots are chosen from a sample,
-    the ``PIVOT_SAMPLE`` rows lowest by a hash of their id.
+    ``SAMPLE_ROWS`` rows for each pivot, lowest by a hash of their id. Nearness
+    is seen from the sample's mean, so that a direction common to all vectors
+    doesn't bring them all into the same lists.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(id_col).cast("long").alias("id"),
@@ -135,16 +161,20 @@ def embedding_groups(vectors: DataFrame, *, id_col: str = "vec_id", vector_col:
     usable = rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
     classes = materialize(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")),
                           "vector-classes")
-    dims = classes.agg(F.max(F.size("vector"))).first()[0] or 1
-    sample = classes.orderBy(F.xxhash64("id"), "id").limit(PIVOT_SAMPLE).select("vector").toPandas()["vector"]
-    if not len(sample):
+    count, dims = classes.agg(F.count("*"), F.max(F.size("vector"))).first()
+    if not count:
         return rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"),
                            F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    pivots = spark.sparkContext.broadcast(choose_pivots(_stack(sample, dims)))
+    sample = classes.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS * pivot_count(count)).select("vector").toPandas()
+    sample = _stack(sample["vector"], dims)
+    centre = sample.mean(0)
+    offsets = sample - centre
+    offsets /= np.maximum(np.linalg.norm(offsets, axis=1, keepdims=True), 1e-9)
+    index = spark.sparkContext.broadcast((choose_pivots(offsets, pivot_count(count)), centre))
     described = materialize(classes.mapInPandas(
-        _describe(pivots, dims), "vector array<double>, id long, copies long, pivots array<short>"), "pivot-index")
+        _describe(index, dims), "vector array<double>, id long, copies long, pivots array<short>"), "pivot-index")
     entries = described.select("*", F.explode(F.slice(F.col("pivots").cast("array<int>"), 1, LISTS)).alias("pivot"))
-    # One row per pivot, so at most PIVOTS rows.
+    # One row per pivot, so at most PIVOTS[1] rows.
     parts = entries.groupBy("pivot").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"))
     own = F.pmod(F.xxhash64("id"), F.col("parts"))
     dealt = entries.join(F.broadcast(parts), "pivot").select(
