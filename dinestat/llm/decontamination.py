@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -143,28 +144,43 @@ def _extend(text: np.ndarray, start: int, item: np.ndarray, place: int) -> tuple
             start - back + (int(right[0]) if len(right) else len(same)))
 
 
-_SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType()),
-                                   T.StructField("item", T.StringType())]))
+_SPANS = T.StructField("spans", T.ArrayType(T.StructType([
+    T.StructField("start", T.LongType()), T.StructField("end", T.LongType()), T.StructField("item", T.StringType())])))
+_RESULT = [T.StructField("n_words", T.LongType()), T.StructField("n_hit", T.LongType()),
+           T.StructField("items", T.ArrayType(T.StringType())), T.StructField("items_sha256", T.StringType())]
+_ARROW_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("item", pa.string())]))
 
-_RESULT = [T.StructField("n_hit", T.LongType()), T.StructField("items", T.ArrayType(T.StringType())),
-           T.StructField("items_sha256", T.StringType())]
 
+def _find(block: Passages, texts: pa.Array) -> tuple[np.ndarray, dict[int, list[dict]]]:
+    """The number of words of each text, and the spans of those that have any."""
+    counts, spans = np.zeros(len(texts), "i8"), {}
+    for first, words, at in _word_hashes(texts):
+        counts[first:first + len(at) - 1] = np.diff(at)
+        for text, found in block.spans(words, at).items():
+            spans[first + text] = [{"start": s, "end": e, "item": block.ids[i]} for s, e, i in found]
+    return counts, spans
 
-def _mark(passages, schema: T.StructType):
-    arrow_spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("item", pa.string())]))
 
+def _texts_with_passages(passages):
+    """``text_md5`` and ``spans`` of the texts that hold a passage of this block."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = passages.value
         for batch in batches:
-            spans, counts = [[] for _ in range(len(batch))], np.zeros(len(batch), "i8")
-            for first, words, at in _word_hashes(batch.column("text")):
-                counts[first:first + len(at) - 1] = np.diff(at)
-                for text, found in block.spans(words, at).items():
-                    spans[first + text] = [{"start": s, "end": e, "item": block.ids[i]} for s, e, i in found]
-            before = batch.column("spans").to_pylist()
-            spans = pa.array([a + b for a, b in zip(before, spans)], arrow_spans)
-            kept = {n: batch.column(n) for n in schema.fieldNames()}
-            yield pa.RecordBatch.from_pydict(kept | {"n_words": pa.array(counts), "spans": spans})
+            _, spans = _find(passages.value, batch.column("text"))
+            texts = batch.column("text").cast(pa.binary()).take(pa.array(list(spans), pa.int64()))
+            keys = [hashlib.md5(t).hexdigest() for t in texts.to_pylist()]
+            yield pa.RecordBatch.from_pydict({"text_md5": pa.array(keys, pa.string()),
+                                              "spans": pa.array(list(spans.values()), _ARROW_SPANS)})
+    return run
+
+
+def _mark(passages):
+    """``n_words`` and all spans of every row, those of earlier blocks included."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts, spans = _find(passages.value, batch.column("text"))
+            spans = [(earlier or []) + spans.get(i, []) for i, earlier in enumerate(batch.column("spans").to_pylist())]
+            passed = {n: batch.column(n) for n in batch.schema.names if n not in ("text", "spans")}
+            yield pa.RecordBatch.from_pydict(passed | {"n_words": pa.array(counts), "spans": pa.array(spans, _ARROW_SPANS)})
     return run
 
 
@@ -199,27 +215,34 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, *, id_col: st
     Letters A-Z match in either case. An item with fewer words is one passage
     as a whole. Null and empty texts have no words on either side; an item
     without an id is skipped. Rows that repeat, ids included, each get their
-    own result. The benchmark is taken in blocks of bounded size, each of
-    which passes over the documents once, so it may be of any size.
+    own result. The benchmark is taken in blocks of bounded size, so it may be
+    of any size: each block reads the documents' texts once, and only the spans
+    found are kept from one to the next. Without documents the result is empty.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col(item_col).cast("string").alias("item"),
                              F.col(item_text_col).cast("string").alias("text")).where(
         F.col("item").isNotNull() & (F.length("text") > 0))
     blocks = 1 + int(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
-                       F.array().cast(_SPANS).alias("spans"), *carried(keep))
+    texts = docs.select(F.col(text_col).cast("string").alias("text"))
+    found = []
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).toArrow()
         passages = spark.sparkContext.broadcast(Passages(part.column("item").to_pylist(), part.column("text")))
-        last = block == blocks - 1
-        passed = T.StructType([f for f in rows.schema.fields if f.name in ("id", "kept") or f.name == "text" and not last])
-        mark, counted = _mark(passages, passed), [*passed.fields, T.StructField("n_words", T.LongType())]
-        rows = rows.select("text", "spans", *[n for n in passed.fieldNames() if n != "text"])
-        if last:
-            rows = rows.mapInArrow(lambda batches, mark=mark: _digest(mark(batches)), T.StructType([*counted, *_RESULT]))
-        else:
-            rows = materialize(rows.mapInArrow(mark, T.StructType([*counted, T.StructField("spans", _SPANS)])), "passages")
+        if block < blocks - 1:
+            spans = texts.mapInArrow(_texts_with_passages(passages), T.StructType([T.StructField("text_md5", T.StringType()), _SPANS]))
+            found.append(materialize(spans.groupBy("text_md5").agg(F.first("spans").alias("spans")), "passages"))
+            passages.unpersist()
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), *carried(keep))
+    if found:
+        earlier = reduce(DataFrame.unionByName, found).groupBy("text_md5").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+        rows = rows.join(earlier, F.md5(F.col("text").cast("binary")) == F.col("text_md5"), "left").drop("text_md5")
+    else:
+        rows = rows.withColumn("spans", F.lit(None).cast(_SPANS.dataType))
+    passed = [f for f in rows.schema.fields if f.name in ("id", "kept")]
+    mark = _mark(passages)
+    rows = rows.select("text", "spans", *[f.name for f in passed]).mapInArrow(
+        lambda batches: _digest(mark(batches)), T.StructType([*passed, *_RESULT]))
     hit = F.col("n_hit")
     return rows.select(
         F.col("id").alias(id_col), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), "items_sha256",

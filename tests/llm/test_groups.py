@@ -7,10 +7,14 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 
+from dinestat.llm import decontamination
+from dinestat.llm import embedding_groups as embedding_module
+from dinestat.llm import simhash_groups as simhash_module
 from dinestat.llm.components import connected_components
 from dinestat.llm.decontamination import find_benchmark_passages
-from dinestat.llm.embedding_groups import embedding_groups
+from dinestat.llm.embedding_groups import choose_pivots, embedding_groups, nearest_pivots, pivot_count
 from dinestat.llm.simhash_groups import VOTE_SHINGLES, cell_links, fingerprint, simhash_groups
 
 from .brute_force import components, cosines, passages, simhash, usable
@@ -29,7 +33,9 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-def test_simhash_groups(spark):
+@pytest.mark.parametrize("cell_rows", [simhash_module.CELL_ROWS, 6])
+def test_simhash_groups(spark, monkeypatch, cell_rows):
+    monkeypatch.setattr(simhash_module, "CELL_ROWS", cell_rows)
     rng = random.Random(1)
     texts = [None, "", " \t\n", "one", "One two", "\xa0", "x\x1cy z"]
     for _ in range(25):
@@ -71,7 +77,9 @@ def test_large_and_small_cells_link_the_same_groups():
     assert groups[0] == groups[1] == (ids // 3 * 3).tolist()
 
 
-def test_embedding_groups(spark):
+@pytest.mark.parametrize("part_rows", [embedding_module.PART_ROWS, 9])
+def test_embedding_groups(spark, monkeypatch, part_rows):
+    monkeypatch.setattr(embedding_module, "PART_ROWS", part_rows)
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(30, 16))
     vectors = [(centres[i % 30] + 0.12 * rng.normal(size=16)).tolist() for i in range(300)]
@@ -94,14 +102,46 @@ def test_embedding_groups(spark):
     assert embedding_groups(rows.where("false")).count() == 0
 
 
-def test_benchmark_passages(spark):
+@pytest.mark.parametrize("common", [0.0, 0.6])
+def test_pivot_lists_stay_short_and_find_close_pairs(common):
+    # A share of every vector may lie in one common direction.
+    rng = np.random.default_rng(5)
+
+    def unit(v):
+        return v / np.linalg.norm(v, axis=1, keepdims=True)
+
+    def draw(n):
+        own = unit(np.append(np.zeros((n, 1)), rng.normal(size=(n, 63)), axis=1))
+        return unit(common * np.eye(1, 64) + np.sqrt(1 - common ** 2) * own)
+
+    for n in (4_000, 64_000):
+        count = pivot_count(n)
+        sample = draw(embedding_module.SAMPLE_ROWS * count)
+        centre = sample.mean(0)
+        pivots = choose_pivots(unit(sample - centre), count)
+        lists = nearest_pivots(draw(n), pivots, centre)[:, :embedding_module.LISTS]
+        assert np.bincount(lists.ravel()).max() < 12 * np.sqrt(n)
+        one = draw(500)
+        aside = rng.normal(size=one.shape)
+        aside[:, 0] = 0 if common else aside[:, 0]
+        aside = unit(aside - one * (aside * one).sum(1, keepdims=True))
+        near = [nearest_pivots(v, pivots, centre) for v in (one, 0.9 * one + np.sqrt(0.19) * aside)]
+        found = [len(set(a[:embedding_module.LISTS]) & set(b[:embedding_module.LISTS])) > 0
+                 and len(set(a) & set(b)) >= embedding_module.SHARED for a, b in zip(*map(np.ndarray.tolist, near))]
+        assert np.mean(found) > 0.94
+
+
+@pytest.mark.parametrize("block_bytes", [decontamination.BLOCK_BYTES, 300])
+def test_benchmark_passages(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
     rng = random.Random(4)
     items = {"b2": text_of(rng, 60), "b10": text_of(rng, 13), "b1": "Short item here", "b0": "", "bn": None,
              "same": "lo " * 40, "copy": text_of(rng, 5)}
     texts = [None, "", "...", "lo " * 30, "lo " * 12, items["b10"].upper(), "say SHORT item, here now",
              " ".join(items["b2"].split(" ")[20:33]), " ".join(items["b2"].split(" ")[20:32]), text_of(rng, 900)]
     texts += [f"{text_of(rng, 30)} {items['b2']} {text_of(rng, n)} {items['b10']}" for n in (0, 300, 3000)]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumnRenamed("text", "text")
+    texts += [texts[-1]]
+    docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, spans int")
     bench = spark.createDataFrame(list(items.items()), "item_id string, text string")
     for r in find_benchmark_passages(docs, bench).collect():
         n, hit, found = passages(texts[r.doc_id], items)
