@@ -2,8 +2,8 @@
 
 The models are interpolated Kneser-Ney models of four characters, counted over
 all example texts. Letters are hashed to 63 classes, so a run of four fits 24
-bits and the size of a model has a bound in any script. All languages share
-one sorted array of runs, with a column of log probabilities for each.
+bits and the size of a model has a bound in any script. A model holds only the
+runs that its language has, as sorted arrays.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,6 @@ from .text_arrays import text_runs
 ORDER = 4
 BITS = 6  # of a letter class
 CLASSES = 1 << BITS
-_CONTEXTS = CLASSES ** (ORDER - 1)
 # A text is unlike its language if it costs more per character than the
 # language's examples: by half a standard deviation for very long texts, and
 # by this many standard errors more for short ones.
@@ -31,6 +31,10 @@ UNLIKE = (0.5, 4.0)
 # Characters further on add no confidence to a score.
 EVIDENCE = 50
 NO_LANGUAGE = "und"
+# Log probabilities that a task keeps for the runs it met, of all languages.
+KEPT_LOGS = 1 << 22
+# Languages whose costs are added up at a time.
+_STRIP = 8
 
 
 @cache
@@ -128,75 +132,106 @@ def _discount(counts: np.ndarray) -> float:
     return float(once / (once + 2 * twice)) if once and twice else 0.5
 
 
-def _interpolated(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Probabilities of the last character after each context (rows of
-    ``counts``), given those after the context without its first character."""
-    off, total = _discount(counts), counts.sum(1, keepdims=True)
-    lower = np.tile(lower, (len(counts) // len(lower), 1))
-    seen = (np.maximum(counts - off, 0) + off * (counts > 0).sum(1, keepdims=True) * lower) / np.maximum(total, 1)
-    return np.where(total > 0, seen, lower)
+class Runs(NamedTuple):
+    """The runs of one length that a language has."""
+    codes: np.ndarray     # sorted
+    logs: np.ndarray      # log probability of the last character after the others
+    contexts: np.ndarray  # sorted codes of the runs without their last character
+    fallback: np.ndarray  # for each of them, what falling back to a shorter run costs
 
 
 @dataclass
-class LanguageModels:
-    """Log probabilities of runs of characters, a column for each language."""
-    langs: list[str]
-    codes: np.ndarray      # sorted codes of all runs that any language has
-    known: np.ndarray      # for each of them
-    shorter: np.ndarray    # for each run without its first character
-    fallback: np.ndarray   # for each context, what falling back to the shorter run costs
-    usual: np.ndarray      # mean cost of a character, and its standard deviation
-
-    def places(self) -> np.ndarray:
-        """Where each code stands in ``codes``, 0 for others. Such a table is
-        much faster than a search for every character."""
-        table = np.zeros(CLASSES ** ORDER, "i4")
-        table[self.codes] = np.arange(len(self.codes))
-        return table
-
-
-def fit_models(langs: np.ndarray, codes: np.ndarray, counts: np.ndarray) -> LanguageModels:
-    """The models of the counted runs (one entry for each language and run)."""
-    names, every = sorted(set(langs.tolist())), np.unique(codes)
-    known, usual = np.zeros((len(every), len(names))), np.zeros((2, len(names)))
-    shorter, fallback = (np.zeros((_CONTEXTS, len(names)), "f4") for _ in range(2))
-    for i, name in enumerate(names):
-        own, n = codes[langs == name], counts[langs == name].astype(float)
-        # Shorter runs count by how many characters precede them.
-        kinds = [np.bincount(own & (_CONTEXTS - 1), minlength=_CONTEXTS)]
-        while len(kinds[-1]) > CLASSES:
-            kinds.append((kinds[-1] > 0).reshape(CLASSES, -1).sum(0))
-        chances = np.full((1, CLASSES), 1 / CLASSES)
-        for kind in reversed(kinds):
-            chances = _interpolated(kind.reshape(-1, CLASSES), chances)
-        chances = chances.reshape(-1)
-        context, off = own >> BITS, _discount(n)
-        total, follow = np.bincount(context, n, _CONTEXTS), np.bincount(context, minlength=_CONTEXTS)
-        back = np.where(total > 0, off * follow / np.maximum(total, 1), 1.0)
-        shorter[:, i], fallback[:, i] = np.log(chances), np.log(back)
-        known[:, i] = fallback[every >> BITS, i] + shorter[every & (_CONTEXTS - 1), i]
-        log = np.log(np.maximum(n - off, 0) / total[context] + back[context] * chances[own & (_CONTEXTS - 1)])
-        known[np.searchsorted(every, own), i] = log
-        mean = -(n @ log) / n.sum()
-        usual[:, i] = mean, np.sqrt(n @ (log + mean) ** 2 / n.sum())
-    return LanguageModels(names, every, known, shorter, fallback, usual)
-
-
-def cross_entropies(models: LanguageModels, places: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each text the mean cost of a character in each language, and the
-    number of characters."""
-    costs, sizes = np.zeros((len(texts), len(models.langs))), np.zeros(len(texts), "i8")
-    for first, codes, starts in letter_runs(texts):
-        at = places[codes]
-        logs = models.known.take(at, axis=0)
-        new = np.flatnonzero(models.codes[at] != codes)
-        logs[new] = models.fallback[codes[new] >> BITS] + models.shorter[codes[new] & (_CONTEXTS - 1)]
-        n = np.diff(starts)
-        full = np.flatnonzero(n)
-        if len(full):
-            costs[first + full] -= np.add.reduceat(logs, starts[full], axis=0)
-        sizes[first:first + len(n)] += n
-    return costs / np.maximum(sizes, 1)[:, None], sizes
+class LanguageModel:
+    lang: str
+    levels: list[Runs]  # from single characters to the longest runs
+    mean: float         # cost of a character in the examples, and its standard deviation
+    spread: float
+
+
+def _look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted value would stand in sorted ``keys``, and whether it does."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+def log_chances(levels: list[Runs], codes: np.ndarray) -> np.ndarray:
+    """Log probability of each run's last character after the ones before."""
+    out = np.full(len(codes), -np.log(CLASSES))
+    for length, level in enumerate(levels, 1):
+        own = codes & (CLASSES ** length - 1)
+        at, known = _look_up(level.contexts, own >> BITS)
+        out += np.where(known, level.fallback[at], 0)
+        at, known = _look_up(level.codes, own)
+        out[known] = level.logs[at[known]]
+    return out
+
+
+def fit_model(lang: str, codes: np.ndarray, counts: np.ndarray) -> LanguageModel:
+    """The model of a language's counted runs, whose codes are sorted."""
+    # Shorter runs count by how many characters precede them.
+    kinds = [(codes, counts)]
+    for length in range(ORDER - 1, 0, -1):
+        kinds.append(np.unique(kinds[-1][0] & (CLASSES ** length - 1), return_counts=True))
+    levels = []
+    for own, n in reversed(kinds):
+        off = _discount(n)
+        contexts, first, follow = np.unique(own >> BITS, return_index=True, return_counts=True)
+        total = np.add.reduceat(n, first)
+        back = off * follow / total
+        chances = np.maximum(n - off, 0) / np.repeat(total, follow) + np.repeat(back, follow) * np.exp(log_chances(levels, own))
+        levels.append(Runs(own, np.log(chances).astype("f4"), contexts, np.log(back).astype("f4")))
+    logs = levels[-1].logs.astype(float)
+    mean = -(counts @ logs) / counts.sum()
+    return LanguageModel(lang, levels, mean, np.sqrt(counts @ (logs + mean) ** 2 / counts.sum()))
+
+
+def fit_models(counts: pa.Table) -> list[LanguageModel]:
+    """A model for each ``lang`` of the counted runs, by name."""
+    counts = counts.sort_by([("lang", "ascending"), ("code", "ascending")])
+    langs = counts.column("lang").combine_chunks().dictionary_encode()
+    codes, n = counts.column("code").to_numpy(), counts.column("n").to_numpy()
+    ends = np.cumsum(np.bincount(langs.indices.to_numpy(), minlength=len(langs.dictionary)))
+    return [fit_model(lang, codes[end - size:end], n[end - size:end])
+            for lang, end, size in zip(langs.dictionary.to_pylist(), ends, np.diff(ends, prepend=0))]
+
+
+class RunCosts:
+    """What each run of characters costs in every language, worked out when a
+    run is first met. Texts have few different runs, so nearly all are known."""
+
+    def __init__(self, models: list[LanguageModel]):
+        self.models = models
+        self.places = np.zeros(CLASSES ** ORDER, "i4")
+        self._forget()
+
+    def _forget(self) -> None:
+        self.places[:] = 0
+        self.logs = np.zeros((1, len(self.models)))
+
+    def rows(self, codes: np.ndarray) -> np.ndarray:
+        """The row of ``logs`` for each code."""
+        new = np.unique(codes[self.places[codes] == 0])
+        if len(new) and (len(self.logs) + len(new)) * len(self.models) > KEPT_LOGS:
+            self._forget()
+            new = np.unique(codes)
+        if len(new):
+            self.places[new] = len(self.logs) + np.arange(len(new))
+            logs = np.stack([log_chances(m.levels, new) for m in self.models], axis=1)
+            self.logs = np.concatenate([self.logs, logs])
+        return self.places[codes]
+
+    def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For each text the mean cost of a character in each language, and the
+        number of characters."""
+        costs, sizes = np.zeros((len(texts), len(self.models))), np.zeros(len(texts), "i8")
+        for first, codes, starts in letter_runs(texts):
+            rows, n = self.rows(codes), np.diff(starts)
+            full = np.flatnonzero(n)
+            for lang in range(0, len(self.models) if len(full) else 0, _STRIP):
+                some = slice(lang, lang + _STRIP)
+                costs[first + full, some] -= np.add.reduceat(self.logs[:, some].take(rows, axis=0), starts[full], axis=0)
+            sizes[first:first + len(n)] += n
+        return costs / np.maximum(sizes, 1)[:, None], sizes
 
 
 def identify_languages(docs: DataFrame, examples: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
@@ -213,26 +248,24 @@ def identify_languages(docs: DataFrame, examples: DataFrame, *, id_col: str = "d
     likely languages the first by name is taken. Rows may repeat. Very long texts
     are read whole, piece by piece. Without documents the result is empty.
     """
-    # A row for each language and run of letter classes, so of bounded number.
-    counts = count_runs(examples, text_col, lang_col).toArrow()
-    models = fit_models(np.array(counts.column("lang").to_pylist(), object), counts.column("code").to_numpy(),
-                        counts.column("n").to_numpy())
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    # A row for each run of letter classes that a language has, so of bounded number.
+    shared = docs.sparkSession.sparkContext.broadcast(fit_models(count_runs(examples, text_col, lang_col).toArrow()))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models = shared.value
-        places = models.places()
+        known = RunCosts(models)
+        usual = np.array([(m.mean, m.spread) for m in models]).reshape(-1, 2).T
         for batch in batches:
             best, score, cost = np.zeros(len(batch), "i8"), np.zeros(len(batch)), np.zeros(len(batch))
             sizes = np.zeros(len(batch), "i8")
-            if models.langs:
-                costs, sizes = cross_entropies(models, places, batch.column("text"))
+            if models:
+                costs, sizes = known.cross_entropies(batch.column("text"))
                 best, cost = costs.argmin(1), costs.min(1)
                 score = 1 / np.exp((cost[:, None] - costs) * np.minimum(sizes, EVIDENCE)[:, None]).sum(1)
             none = sizes == 0
-            mean, spread = models.usual[:, best] if models.langs else np.zeros((2, len(batch)))
+            mean, spread = usual[:, best] if models else np.zeros((2, len(batch)))
             unlike = none | (cost > mean + spread * (UNLIKE[0] + UNLIKE[1] / np.sqrt(np.maximum(sizes, 1))))
-            names = pa.array([*models.langs, NO_LANGUAGE]).take(pa.array(np.where(none, len(models.langs), best)))
+            names = pa.array([*(m.lang for m in models), NO_LANGUAGE]).take(pa.array(np.where(none, len(models), best)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), names, pa.array(np.where(none, 0, score)), pa.array(cost, mask=none), pa.array(unlike)],
                 ["id", "lang_pred", "score", "cross_entropy", "unlike"])

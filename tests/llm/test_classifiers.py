@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from dinestat.llm.language import CLASSES, fit_models, identify_languages, letter_runs
+from dinestat.llm import language
+from dinestat.llm.language import (
+    CLASSES, RunCosts, fit_model, fit_models, identify_languages, letter_runs, log_chances)
 from dinestat.llm.quality import score_quality
 from dinestat.llm.toxicity import score_toxicity
 
@@ -30,13 +33,44 @@ def test_character_runs_stop_at_text_ends():
 def test_probabilities_after_each_context_sum_to_one():
     rng = np.random.default_rng(1)
     codes = np.unique(rng.integers(0, CLASSES ** 4, 3000) & 0x0C71C7)
-    models = fit_models(np.array(["x"] * len(codes), object), codes, rng.integers(1, 9, len(codes)))
+    model = fit_model("x", codes, rng.integers(1, 9, len(codes)))
     for context in (codes[0] >> 6, 5):
         every = context * CLASSES + np.arange(CLASSES)
-        at = np.minimum(np.searchsorted(models.codes, every), len(models.codes) - 1)
-        logs = np.where(models.codes[at] == every, models.known[at, 0],
-                        models.fallback[context, 0] + models.shorter[every & (CLASSES ** 3 - 1), 0])
-        assert np.exp(logs).sum() == pytest.approx(1, abs=1e-3)
+        assert np.exp(log_chances(model.levels, every)).sum() == pytest.approx(1, abs=1e-3)
+
+
+def plain_chance(counts: dict[str, int], run: str) -> float:
+    """Interpolated Kneser-Ney, written out: the chance of a run's last character."""
+    if not run:
+        return 1 / CLASSES
+    once, twice = (sum(n == k for n in counts.values()) for k in (1, 2))
+    off = once / (once + 2 * twice) if once and twice else 0.5
+    after = [n for r, n in counts.items() if r[:-1] == run[:-1]]
+    lower = plain_chance(Counter(r[1:] for r in counts), run[1:])  # a shorter run counts by its different predecessors
+    return (max(counts.get(run, 0) - off, 0) + off * len(after) * lower) / sum(after) if after else lower
+
+
+def test_costs_equal_plain_kneser_ney(monkeypatch):
+    rng = random.Random(7)
+    langs = {lang: Counter("".join(rng.choice(letters) for _ in range(4)) for _ in range(300))
+             for lang, letters in {"x": "abcab", "y": "bcdee", **{f"z{i}": "abcdef" for i in range(9)}}.items()}
+
+    def code(run):
+        return sum((ord(c) - 96) << (6 * i) for i, c in enumerate(reversed(run)))
+
+    rows = [(lang, code(run), n) for lang, counts in langs.items() for run, n in counts.items()]
+    rng.shuffle(rows)
+    models = fit_models(pa.table(dict(zip(("lang", "code", "n"), map(list, zip(*rows))))))
+    assert [m.lang for m in models] == sorted(langs)
+    for kept in (language.KEPT_LOGS, 1):
+        monkeypatch.setattr(language, "KEPT_LOGS", kept)
+        costs = RunCosts(models)
+        for _ in range(5):
+            runs = ["".join(rng.choice("abcdefg") for _ in range(4)) for _ in range(40)]
+            at = costs.rows(np.array([code(r) for r in runs]))
+            got = costs.logs[at]
+            expected = [[np.log(plain_chance(langs[m.lang], r)) for m in models] for r in runs]
+            assert np.allclose(got, expected, atol=1e-5)
 
 
 def test_languages(spark):
