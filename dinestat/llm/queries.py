@@ -34,8 +34,9 @@ SHARDS = 16
 
 
 def _fold(parts: int) -> Column:
-    """A document's fold: the CRC32 of its id, written as text, modulo ``parts``."""
-    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts))
+    """A document's fold: the CRC32 of its id, written as text, modulo ``parts``.
+    Documents without an id are in fold 0."""
+    return F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(parts))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ rows. Groups are packed one after another, heaviest first, each into the shard
 whose remaining room points most in the group's direction (the highest dot
 product) among those with room for it, or else where it exceeds the room least.
 To make that possible for any number of groups, light ones are first gathered
-into a fixed number of parcels, each of texts of similar length, so that long texts can fill a shard that has its rows from a group of short ones.
+into a bounded number of parcels, each of texts of similar length, so that long
+texts can fill a shard that has its rows from a group of short ones.
 A heavy group is numbered in several pieces but packed whole, unless it weighs
 more than a shard's fair share.
 """
@@ -23,14 +24,17 @@ from ..operators.joins import materialize
 from .carried import carried
 from .mixing import WORD
 
-# Parcels that light groups are gathered into, for each class of lengths. Their
-# number bounds what the packing sees, and the size of the table that says where
-# each parcel goes.
+# Parcels that light groups are gathered into, for each class of lengths: so many,
+# or so many for each shard if that is more. Their number bounds what the packing
+# sees, and the size of the table that says where each parcel goes.
 PARCELS = 1 << 13
+SHARD_PARCELS = 1 << 6
 # Bytes from which a text belongs to the next class of lengths.
 LENGTHS = (1 << 7, 1 << 9, 1 << 11, 1 << 13)
-# A group heavier than one part in so many of all documents is numbered in pieces.
+# A group heavier than one part in so many of all documents is numbered in pieces;
+# the second number is for each shard, and again the larger one counts.
 PIECES = 1 << 10
+SHARD_PIECES = 1 << 3
 
 
 def pack(weights: np.ndarray, shards: int) -> np.ndarray:
@@ -64,6 +68,7 @@ def shard_documents(docs: DataFrame, shards: int, *, id_col: str = "doc_id", tex
     # A group's number modulo the count of classes is the class of its texts' length.
     length = sum((F.octet_length(text) >= n).cast("long") for n in LENGTHS)
     classes = len(LENGTHS) + 1
+    parcels_each, most_pieces = max(PARCELS, SHARD_PARCELS * shards), max(PIECES, SHARD_PIECES * shards)
     group = F.shiftright(F.xxhash64(text), 3) * classes + length
     rows = docs.select(
         F.col(id_col).alias("id"), (F.octet_length(text) + 1).cast("long").alias("size"),
@@ -76,12 +81,12 @@ def shard_documents(docs: DataFrame, shards: int, *, id_col: str = "doc_id", tex
         F.sum(F.col("size") + 1).alias("bytes"), F.sum("words").alias("words"), F.count("*").alias("rows")), "shard-groups")
     total = groups.agg(F.sum("bytes").alias("bytes"), F.sum("words").alias("words"), F.sum("rows").alias("rows")).first()
     share = F.greatest(*[F.col(c) / max(1, total[c] or 0) for c in ("bytes", "words", "rows")])
-    # A group of one row is one piece. At most 3 * PIECES groups can be this heavy.
-    heavy = materialize(groups.where((share > 1 / PIECES) & (F.col("rows") > 1)).select(
-        F.col("group").alias("heavy"), F.least(F.ceil(share * PIECES), F.col("rows")).alias("pieces")), "heavy-groups")
+    # A group of one row is one piece. At most 3 * most_pieces groups can be this heavy.
+    heavy = materialize(groups.where((share > 1 / most_pieces) & (F.col("rows") > 1)).select(
+        F.col("group").alias("heavy"), F.least(F.ceil(share * most_pieces), F.col("rows")).alias("pieces")), "heavy-groups")
 
     def with_parcel(of: DataFrame, piece) -> DataFrame:
-        light = F.pmod("group", F.lit(PARCELS * classes))
+        light = F.pmod("group", F.lit(parcels_each * classes))
         return of.join(F.broadcast(heavy), F.col("group") == F.col("heavy"), "left").withColumn(
             "parcel", F.when(F.col("pieces").isNull(), light).otherwise(F.xxhash64("group", piece)))
 

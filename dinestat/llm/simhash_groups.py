@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ SEGMENTS = 32
 VOTE_SHINGLES = 1 << 16
 # Cells with more fingerprints than this are split over several tasks.
 CELL_ROWS = 1 << 14
+# Comparisons that cost as much as moving a fingerprint to one more cell.
+MOVED_ROW = 1000
 # Cells up to this size are compared together, shifted against themselves.
 _SMALL_CELL = 24
 _EVEN = np.uint64(0x5555555555555555)
@@ -78,6 +81,16 @@ def _segment_counts(prints: Column) -> Column:
         F.shiftleft(prints.bitwiseAND(moved).bitwiseAND(even), 1))
 
 
+def block_count(prints: int, max_bits: int) -> int:
+    """How many blocks take the least work for so many different fingerprints:
+    more blocks make smaller cells, but more of them for each fingerprint."""
+    def work(blocks: int) -> float:
+        # A segment's count tells 1.5 bits.
+        cells = 2 ** (1.5 * SEGMENTS * (blocks - max_bits) / blocks)
+        return comb(blocks, max_bits) * (MOVED_ROW + prints / cells)
+    return min(range(max_bits + 2, max_bits + 6), key=work)
+
+
 def grid_masks(max_bits: int, blocks: int) -> list[int]:
     """Bit masks over the segment counts, one for each choice of blocks that
     a pair within ``max_bits`` may agree in; every such pair agrees in one."""
@@ -179,14 +192,14 @@ def simhash_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     linked like any other. Documents with equal fingerprints are one class
     from the start, so any number of copies costs one row in the search. A
     row without an id keeps its fingerprint and takes its class's component
-    (null if no row of the class has an id). More ``blocks`` (``max_bits`` + 2
-    at first) make smaller cells and more rows to search them by; raise it as
-    the number of different fingerprints passes some hundred millions.
+    (null if no row of the class has an id). ``blocks`` is the number of blocks
+    that a fingerprint is cut into; by default :func:`block_count` chooses it.
+    It changes the work, not the result.
     """
     prints = materialize(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     classes = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")).where(
         F.col("first_id").isNotNull()), "fingerprint-classes")
-    linked = connected_components(fingerprint_links(classes, max_bits, blocks or max_bits + 2))
+    linked = connected_components(fingerprint_links(classes, max_bits, blocks or block_count(classes.count(), max_bits)))
     groups = classes.join(linked, F.col("first_id") == F.col("node"), "left").select(
         F.col("fingerprint").alias("class_print"), F.coalesce("component", "first_id").alias("component_id"))
     return prints.join(groups, F.col("fingerprint") == F.col("class_print"), "left").select(

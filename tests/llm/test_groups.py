@@ -15,7 +15,8 @@ from dinestat.llm import simhash_groups as simhash_module
 from dinestat.llm.components import connected_components
 from dinestat.llm.decontamination import find_benchmark_passages
 from dinestat.llm.embedding_groups import choose_pivots, embedding_groups, nearest_pivots, pivot_count
-from dinestat.llm.simhash_groups import VOTE_SHINGLES, cell_links, fingerprint, simhash_groups
+from dinestat.llm.simhash_groups import (
+    VOTE_SHINGLES, block_count, cell_links, fingerprint, grid_masks, segment_counts, simhash_groups)
 
 from .brute_force import components, cosines, passages, simhash, usable
 
@@ -63,6 +64,21 @@ def test_rows_without_an_id_take_their_class(spark):
         (5, 5), (5, 5), (None, 5), (None, None)]
 
 
+def test_more_fingerprints_get_more_blocks():
+    counts = [block_count(10 ** n, 4) for n in range(13)]
+    assert counts[0] == 6 and counts[-1] > 6 and counts == sorted(counts)
+
+
+@pytest.mark.parametrize("blocks", [6, 7, 8])
+def test_pairs_within_the_distance_agree_in_some_blocks(blocks):
+    rng = random.Random(blocks)
+    for _ in range(200):
+        one = rng.getrandbits(64)
+        other = one ^ sum(1 << b for b in rng.sample(range(64), 4))
+        a, b = (int(c) for c in segment_counts(np.array([one, other], "u8")))
+        assert any((a ^ b) & mask == 0 for mask in grid_masks(4, blocks))
+
+
 def test_large_and_small_cells_link_the_same_groups():
     rng = np.random.default_rng(3)
     prints = np.repeat(rng.integers(0, 1 << 63, 20).astype("u8"), 3) ^ (np.uint64(1) << rng.integers(0, 64, 60).astype("u8"))

@@ -109,6 +109,13 @@ def test_equal_texts_share_a_shard_that_has_room_for_them(spark):
     assert all(max(of.values()) <= 1.05 * sum(of.values()) / 16 for of in (size, count))
 
 
+def test_many_shards_share_a_large_group(spark):
+    texts = [f"text {i:05}" for i in range(12_000)] + ["text equal"] * 6_000
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    count = Counter(r.shard for r in shard_documents(docs, 1500).collect())
+    assert len(count) == 1500 and max(count.values()) <= 14
+
+
 def test_pipeline_keeps_columns_and_one_of_each_copy(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").withColumn("shard", F.lit("clash"))
     odd = docs.limit(1).select(F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("string").alias("text"),
