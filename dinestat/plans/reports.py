@@ -507,17 +507,17 @@ def place_directory(listings: DataFrame) -> DataFrame:
     and the other values of its listing with the most votes (then the lowest
     id). Rows without a name or a location are left out.
 
-    Copies of a listing collapse first, map-side, so a place that is delivered
-    very often costs one row per listing."""
+    The rows are dealt out by place once, after each task has joined its own rows
+    of a place. A place that is delivered very often thus costs no more than its
+    listings' ids."""
     place = ["_name", "_location"]
-    matched = listings.select(matching_text("name").alias("_name"), matching_text("location").alias("_location"),
-                              *LISTING_COLUMNS).where((F.col("_name") != "") & (F.col("_location") != ""))
-    once = matched.groupBy(*place, *LISTING_COLUMNS).agg(F.count("*").alias("_copies"))
+    named = listings.where((F.trim("name") != "") & (F.trim("location") != ""))
+    matched = named.select(matching_text("name").alias("_name"), matching_text("location").alias("_location"), *LISTING_COLUMNS)
     taken = [c for c in LISTING_COLUMNS if c not in ("listing_id", "name", "location", "listed_type")]
-    places = once.groupBy(*place).agg(
-        F.sum("_copies").alias("delivered_rows"), F.count_distinct("listing_id").alias("listings"),
+    places = matched.groupBy(*place).agg(
+        F.count("*").alias("delivered_rows"), F.size(F.collect_set("listing_id")).cast("long").alias("listings"),
         F.sort_array(F.collect_set("listed_type")).alias("listed_types"),
-        F.max_by(F.struct("name", "location", *taken), F.struct("votes", F.bitwise_not("listing_id"))).alias("_best"))
+        F.max(F.struct("votes", F.bitwise_not("listing_id"), "name", "location", *[c for c in taken if c != "votes"])).alias("_best"))
     return places.select("_best.name", "_best.location", "delivered_rows", "listings", "listed_types",
                          *[f"_best.{c}" for c in taken])
 

@@ -80,3 +80,8 @@ def test_top_k_per_group_limits_before_shuffle(spark, small_dir, name):
 def test_group_stats_are_broadcast_not_shuffled_with_rows(spark, small_dir):
     plan = plan_of(queries.location_avg_votes_window(spark, small_dir))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_places_are_shuffled_once(spark, small_dir):
+    root = queries.place_directory(spark, small_dir)._jdf.queryExecution().executedPlan()
+    assert [n.getClass().getSimpleName() for n in _nodes(root)].count("ShuffleExchangeExec") == 1
