@@ -1,13 +1,12 @@
 """Mixing text sources to target weights by a low-discrepancy schedule.
 
-The mix is a sequence of slots, each of which takes one block of words. Golden
-ratio points, mapped through the sources' cumulative numbers of blocks, say which
-source a slot belongs to; they spread every source evenly over the whole sequence.
-A source's documents, in shuffled order, form one line of words that is cut into
-blocks of equal length. Its slots take these blocks in turn and start anew at
-the end of the line, until it has given what it is to give; later slots pass it.
-Blocks are shorter in a small source, so it meets its target however large the
-others are.
+The mix is a sequence of slots, each of which takes one block of words. The golden
+ratio, stepped around a ring on which every source holds as many places as it is to
+give blocks, says which source a slot belongs to. That spreads every source evenly
+over the whole sequence and gives it exactly its places. A source's documents, in
+shuffled order, form one line of words that is cut into blocks of equal length. Its
+slots take these blocks in turn and start anew at the end of the line. Blocks are
+shorter in a small source, so it meets its target however large the others are.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators.joins import materialize
+from ..operators.joins import attach, materialize
 from .carried import carried
 
 # Blocks that all words would make if every source had blocks of one length. A
@@ -26,12 +25,7 @@ BLOCKS = 1 << 16
 # A source takes at least about so many blocks, unless it is to give fewer words, so
 # half a block too many or too few is less than a thousandth of it.
 LEAST_BLOCKS = 1 << 10
-# The schedule is so many times longer than the slots it needs. Golden ratio points
-# meet an interval at most a few times less often than its length says, so every
-# source finds all its slots.
-LONGER = 4
 WORD = r"[^\x20\x09-\x0D]+"
-_GOLDEN = 0.6180339887498949
 
 
 def cycled_weights(docs: DataFrame, weights: Sequence[float], source_col: str = "source") -> DataFrame:
@@ -68,30 +62,37 @@ def source_targets(sizes: DataFrame, weights: DataFrame, max_repeats: int) -> Da
 
 
 def _scheduled(targets: DataFrame) -> DataFrame:
-    """For each source with something to give, the slots that it takes."""
+    """The mix as a sequence: each ``slot`` with the ``source`` it takes a block
+    from and its ``turn`` among that source's slots, from 0. Some slot numbers are
+    left out."""
     wanted = targets.select("source", F.round(F.col("target") / F.col("block")).cast("long").alias("wanted")).where("wanted > 0")
     total, sources = wanted.agg(F.coalesce(F.sum("wanted"), F.lit(0)), F.count("*")).first()
+    # Two neighbouring Fibonacci numbers are as near to the golden ratio as whole
+    # numbers get, and steps of the one meet each place on a ring of the other once.
+    step, ring = 1, 1
+    while ring < total:
+        step, ring = ring, step + ring
     # One row per source, so one task can hold all of them in order.
     line = Window.orderBy(F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum("wanted").over(line), F.lit(0))
-    intervals = wanted.select("source", "wanted", (before / max(1, total)).alias("begins"),
-                              ((before + F.col("wanted")) / max(1, total)).alias("ends"))
-    # Points and intervals meet in cells, of which an interval has few, so none is tried against all.
-    cell = lambda at: F.floor(F.col(at) * (4 * sources))
-    intervals = intervals.select("*", F.explode(F.sequence(cell("begins"), cell("ends"))).alias("cell"))
-    points = targets.sparkSession.range(LONGER * total).select(((F.col("id") + 0.5) * _GOLDEN % 1).alias("point"))
-    return points.withColumn("cell", cell("point")).join(intervals, "cell").where(
-        (F.col("point") >= F.col("begins")) & (F.col("point") < F.col("ends"))).groupBy("source", "wanted").agg(
-        F.count("*").alias("met")).select(F.col("source").alias("scheduled"), F.least("wanted", "met").alias("slots"))
+    held = wanted.withColumn("begins", F.coalesce(F.sum("wanted").over(line), F.lit(0))).withColumn(
+        "ends", F.col("begins") + F.col("wanted"))
+    # Slots and sources meet in cells, of which a source has few, so none is tried against all.
+    cell = lambda place: F.floor(place / max(1, ring // (4 * max(1, sources))))
+    held = held.select("*", F.explode(F.sequence(cell(F.col("begins")), cell(F.col("ends") - 1))).alias("cell"))
+    slots = targets.sparkSession.range(ring).select(F.col("id").alias("slot"), (F.col("id") * step % ring).alias("place"))
+    taken = slots.withColumn("cell", cell(F.col("place"))).join(held, "cell").where(
+        (F.col("place") >= F.col("begins")) & (F.col("place") < F.col("ends")))
+    return taken.select("source", "slot", (F.row_number().over(Window.partitionBy("source").orderBy("slot")) - 1).cast("long").alias("turn"))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source", max_repeats: int = 3,
                 keep: Sequence[str] = ()) -> DataFrame:
     """One row per document: its id, ``size`` in words, its source's
-    ``source_size`` and ``target`` in words, and ``taken``: how many of its
-    words the mix takes, repeats counted. ``kept`` holds the columns named in
-    ``keep`` as a struct, if there are any.
+    ``source_size`` and ``target`` in words, ``taken``: how many of its words the
+    mix takes, repeats counted, and ``slot``: where in the mix it first comes, NULL
+    if it never does. ``kept`` holds the columns named in ``keep`` as a struct, if
+    there are any.
 
     ``weights`` has a ``source`` and a ``weight`` for each source; others get
     nothing. No document is taken more than ``max_repeats`` times. Documents
@@ -118,9 +119,11 @@ def mix_sources(docs: DataFrame, weights: DataFrame, *, id_col: str = "doc_id",
     total = targets.agg(F.coalesce(F.sum("source_size"), F.lit(0))).first()[0]
     block = F.greatest(F.lit(1), F.least(F.lit(-(-int(total) // BLOCKS)), F.ceil(F.least("source_size", "target") / LEAST_BLOCKS)))
     targets = targets.withColumn("block", block.cast("long"))
-    goals = materialize(targets.join(_scheduled(targets), F.col("source").eqNullSafe(F.col("scheduled")), "left").select(
+    schedule = materialize(_scheduled(targets), "mix-schedule")
+    slots = schedule.groupBy(F.col("source").alias("scheduled")).agg(F.count("*").alias("slots"))
+    goals = materialize(targets.join(slots, F.col("source").eqNullSafe(F.col("scheduled")), "left").select(
         F.col("source").alias("goal_source"), "source_size", "target", "block", F.coalesce("slots", F.lit(0)).alias("slots")),
-        "mix-schedule")
+        "mix-goals")
 
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = by_part.select(F.col("source").alias("part_source"), F.col("part").alias("part_no"),
@@ -136,6 +139,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame, *, id_col: str = "doc_id",
     def taken_upto(edge: str):
         return F.col(edge) * rounds + F.least(F.col(edge), more)
 
-    return placed.join(goals, F.col("source").eqNullSafe(F.col("goal_source"))).select(
+    mixed = placed.join(goals, F.col("source").eqNullSafe(F.col("goal_source"))).withColumn(
+        "first_block", F.when(F.col("size") > 0, F.floor(F.col("begins") / F.col("block"))))
+    # The first time round, a source's slot takes the block that has the number of its turn.
+    mixed = attach(mixed, schedule.withColumnRenamed("turn", "first_block"), ["source", "first_block"], how="left")
+    return mixed.select(
         F.col("id").alias(id_col), "size", "source_size", "target",
-        (taken_upto("ends") - taken_upto("begins")).cast("long").alias("taken"), *(["kept"] if keep else []))
+        (taken_upto("ends") - taken_upto("begins")).cast("long").alias("taken"), "slot", *(["kept"] if keep else []))

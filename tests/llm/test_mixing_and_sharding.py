@@ -71,6 +71,21 @@ def test_small_sources_meet_their_targets_beside_a_very_large_one(spark):
     assert got["large"].taken == pytest.approx(got["large"].target, rel=0.001)
 
 
+def test_every_source_is_spread_over_the_whole_mix(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("one two three").alias("text"),
+                                    F.when(F.col("id") % 10 == 0, "small").when(F.col("id") % 10 < 4, "middle").alias("source"))
+    rows = mix_sources(docs, cycled_weights(docs, (1, 2, 3)), keep=["source"]).collect()
+    assert all((r.slot is None) == (r.taken == 0) for r in rows)
+    last = max(r.slot for r in rows if r.slot is not None)
+    for source in ("small", "middle", None):
+        slots = sorted({r.slot for r in rows if r.kept.source == source and r.slot is not None})
+        times = max(1, max(r.taken / r["size"] for r in rows if r.kept.source == source) // 1)
+        # Its documents first come in the first of its rounds, and evenly in that.
+        assert len(slots) > 250 and slots[0] < last / 100 and slots[-1] >= last / times / 2
+        gaps = [b - a for a, b in zip(slots, slots[1:])]
+        assert max(gaps) <= 6 * sum(gaps) / len(gaps)
+
+
 def test_mix_of_nothing(docs):
     none = docs.where("false")
     assert mix_sources(none, cycled_weights(none, (1, 2))).count() == 0
