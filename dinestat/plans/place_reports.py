@@ -21,12 +21,10 @@ def misspelt_places(listings: DataFrame) -> DataFrame:
     """Pairs of places that may be one: in one location, with names one typing
     error apart. ``likely_name`` is that of the place with more votes, or else the
     first by code point; the other columns are the other place's."""
-    places = materialize(place_directory(listings).select(
-        matching_text("location").alias("group"), matching_text("name").alias("match"), "name", "location", "votes"), "places")
-    pairs = one_typo_apart(places.select("group", F.col("match").alias("name")))
-    for side in ("one", "two"):
-        place = places.select("group", F.col("match").alias(side), F.struct("name", "location", "votes").alias(f"_{side}"))
-        pairs = pairs.join(place, ["group", side])
+    places = place_directory(listings).select(
+        matching_text("location").alias("group"), matching_text("name").alias("match"), "name", "location", "votes")
+    pairs = one_typo_apart(places.select("group", F.col("match").alias("name"), F.struct("name", "location", "votes").alias("place"))).select(
+        F.col("of_one.place").alias("_one"), F.col("of_two.place").alias("_two"))
     votes = lambda side: F.coalesce(F.col(f"_{side}.votes"), F.lit(-1))
     one_likely = votes("one") >= votes("two")
     likely, other = F.when(one_likely, F.col("_one")).otherwise(F.col("_two")), F.when(one_likely, F.col("_two")).otherwise(F.col("_one"))

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import pytest
 
+from dinestat.operators.typos import one_typo_apart
 from dinestat.plans import queries
 
 
@@ -85,3 +86,14 @@ def test_group_stats_are_broadcast_not_shuffled_with_rows(spark, small_dir):
 def test_places_are_shuffled_once(spark, small_dir):
     root = queries.place_directory(spark, small_dir)._jdf.queryExecution().executedPlan()
     assert [n.getClass().getSimpleName() for n in _nodes(root)].count("ShuffleExchangeExec") == 1
+
+
+def test_typing_errors_are_found_without_shuffling_texts_for_each_character(spark):
+    names = spark.createDataFrame([("x", "abcd"), ("x", "abcde"), ("x", "abdc"), ("y", "abcd")], "group string, name string")
+    found = one_typo_apart(names)
+    lists = [n.schema().simpleString() for n in _nodes(found._jdf.queryExecution().executedPlan())
+             if n.getClass().getSimpleName() in ("ShuffleExchangeExec", "BroadcastExchangeExec")
+             and any(c.getClass().getSimpleName() == "GenerateExec" for c in _nodes(n))
+             and not any("Join" in c.getClass().getSimpleName() for c in _nodes(n))]
+    assert lists and all("string" not in columns for columns in lists)
+    assert {tuple(r) for r in found.collect()} == {("x", "abcd", "abcde"), ("x", "abcd", "abdc")}
