@@ -10,20 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.measures import tenths
-from ..functions.parsing import matching_text
 from ..operators.joins import attach, materialize
 from ..operators.skyline import unbeaten
 from ..operators.typos import one_typo_apart
-from .reports import place_directory
+from .reports import matched_places, place_directory
 
 
 def misspelt_places(listings: DataFrame) -> DataFrame:
     """Pairs of places that may be one: in one location, with names one typing
     error apart. ``likely_name`` is that of the place with more votes, or else the
     first by code point; the other columns are the other place's."""
-    places = place_directory(listings).select(
-        matching_text("location").alias("group"), matching_text("name").alias("match"), "name", "location", "votes")
-    pairs = one_typo_apart(places.select("group", F.col("match").alias("name"), F.struct("name", "location", "votes").alias("place"))).select(
+    places = matched_places(listings)
+    pairs = one_typo_apart(places.select(
+        F.col("matched_location").alias("group"), F.col("matched_name").alias("name"),
+        F.struct("name", "location", "votes").alias("place"))).select(
         F.col("of_one.place").alias("_one"), F.col("of_two.place").alias("_two"))
     votes = lambda side: F.coalesce(F.col(f"_{side}.votes"), F.lit(-1))
     one_likely = votes("one") >= votes("two")
@@ -36,8 +36,8 @@ def misspelt_places(listings: DataFrame) -> DataFrame:
 def unbeaten_places(listings: DataFrame) -> DataFrame:
     """Per location the places that no other there beats on rating, votes and
     price together. Places without one of the three are left out."""
-    places = materialize(place_directory(listings).where("rate IS NOT NULL AND votes IS NOT NULL AND approx_cost IS NOT NULL").select(
-        matching_text("location").alias("group"), tenths("rate").alias("tenths"), "name", "location", "cuisines", "rate",
+    places = materialize(matched_places(listings).where("rate IS NOT NULL AND votes IS NOT NULL AND approx_cost IS NOT NULL").select(
+        F.col("matched_location").alias("group"), tenths("rate").alias("tenths"), "name", "location", "cuisines", "rate",
         "votes", "approx_cost"), "places")
     return unbeaten(places, ["group"], level="tenths", high="votes", low="approx_cost").select(
         "name", "location", "cuisines", "rate", "votes", "approx_cost")

@@ -501,25 +501,32 @@ def steadied_location_ratings(listings: DataFrame) -> DataFrame:
     return g.select("location", "rated_count", own.alias("avg_rating"), (overall + (own - overall) * weight).alias("steadied_rating"))
 
 
-def place_directory(listings: DataFrame) -> DataFrame:
-    """One row per place, a name in a location, however often it is listed or
-    spelled: delivered rows, distinct listings, the categories it is listed in,
-    and the other values of its listing with the most votes (then the lowest
-    id). Rows without a name or a location are left out.
+def matched_places(listings: DataFrame) -> DataFrame:
+    """The rows of :func:`place_directory` with ``matched_name`` and
+    ``matched_location``, the forms by which places are told apart.
 
     The rows are dealt out by place once, after each task has joined its own rows
     of a place. A place that is delivered very often thus costs no more than its
     listings' ids."""
-    place = ["_name", "_location"]
+    place = ["matched_name", "matched_location"]
     named = listings.where((F.trim("name") != "") & (F.trim("location") != ""))
-    matched = named.select(matching_text("name").alias("_name"), matching_text("location").alias("_location"), *LISTING_COLUMNS)
+    matched = named.select(matching_text("name").alias("matched_name"), matching_text("location").alias("matched_location"),
+                           *LISTING_COLUMNS)
     taken = [c for c in LISTING_COLUMNS if c not in ("listing_id", "name", "location", "listed_type")]
     places = matched.groupBy(*place).agg(
         F.count("*").alias("delivered_rows"), F.size(F.collect_set("listing_id")).cast("long").alias("listings"),
         F.sort_array(F.collect_set("listed_type")).alias("listed_types"),
         F.max(F.struct("votes", F.bitwise_not("listing_id"), "name", "location", *[c for c in taken if c != "votes"])).alias("_best"))
     return places.select("_best.name", "_best.location", "delivered_rows", "listings", "listed_types",
-                         *[f"_best.{c}" for c in taken])
+                         *[f"_best.{c}" for c in taken], *place)
+
+
+def place_directory(listings: DataFrame) -> DataFrame:
+    """One row per place, a name in a location, however often it is listed or
+    spelled: delivered rows, distinct listings, the categories it is listed in,
+    and the other values of its listing with the most votes (then the lowest
+    id). Rows without a name or a location are left out."""
+    return matched_places(listings).drop("matched_name", "matched_location")
 
 
 def similar_restaurants(listings: DataFrame, n: int = 5) -> DataFrame:
@@ -527,8 +534,8 @@ def similar_restaurants(listings: DataFrame, n: int = 5) -> DataFrame:
     alike: the number they share over the number they have together. Better
     rated places come first among equals."""
     items = F.filter(F.transform(F.split("cuisines", ","), lambda c: F.trim(c)), lambda c: c != "")
-    places = materialize(place_directory(listings).select(
-        matching_text("location").alias("group"), "name", "location", "rate", "votes",
+    places = materialize(matched_places(listings).select(
+        F.col("matched_location").alias("group"), "name", "location", "rate", "votes",
         F.coalesce(F.array_distinct(items), F.array().cast("array<string>")).alias("items")), "places")
     found = most_alike(places.drop("location"), n)
     spelled = places.select(F.col("group").alias("_group"), F.col("name").alias("_name"), "location")

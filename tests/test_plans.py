@@ -97,3 +97,8 @@ def test_typing_errors_are_found_without_shuffling_texts_for_each_character(spar
              and not any("Join" in c.getClass().getSimpleName() for c in _nodes(n))]
     assert lists and all("string" not in columns for columns in lists)
     assert {tuple(r) for r in found.collect()} == {("x", "abcd", "abcde"), ("x", "abcd", "abdc")}
+
+
+def test_names_of_places_are_normalized_in_one_step(spark, small_dir):
+    root = queries.place_directory(spark, small_dir)._jdf.queryExecution().executedPlan()
+    assert [n.getClass().getSimpleName() for n in _nodes(root)].count("ArrowEvalPythonExec") == 1
