@@ -66,8 +66,12 @@ def current_feed_lines(feed: DataFrame) -> DataFrame:
 
 def unique_listings(listings: DataFrame) -> DataFrame:
     """One row per listing id; copies of a listing (which share the id and
-    every value) collapse into one."""
-    return listings.dropDuplicates(["listing_id"])
+    every value) collapse into one.
+
+    Rows are shuffled by id first. Collapsing them before that would sort all that
+    a task reads, though hardly any copies lie together. Equal rows collapse
+    without a sort, so a listing with very many copies takes no more memory."""
+    return listings.repartition("listing_id").distinct().dropDuplicates(["listing_id"])
 
 
 def feed_lateness_by_day(feed: DataFrame) -> DataFrame:

@@ -85,7 +85,8 @@ def location_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 def unique_location_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, total votes and truncated mean votes per location, with the
     copies of a listing counted once."""
-    return reports.location_engagement(feed_reports.unique_listings(read_listings(spark, data_dir)))
+    return reports.location_engagement(feed_reports.unique_listings(
+        read_listings(spark, data_dir).select("listing_id", "location", "votes")))
 
 def type_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact mean rating and truncated mean votes per establishment type, over rated rows."""

@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from dinestat.operators.typos import one_typo_apart
-from dinestat.plans import queries
+from dinestat.plans import jobs, queries
 
 
 def plan_of(df) -> str:
@@ -102,3 +102,10 @@ def test_typing_errors_are_found_without_shuffling_texts_for_each_character(spar
 def test_names_of_places_are_normalized_in_one_step(spark, small_dir):
     root = queries.place_directory(spark, small_dir)._jdf.queryExecution().executedPlan()
     assert [n.getClass().getSimpleName() for n in _nodes(root)].count("ArrowEvalPythonExec") == 1
+
+
+def test_copies_of_listings_collapse_after_one_shuffle(spark, small_dir):
+    root = jobs.unique_listings(spark, small_dir)._jdf.queryExecution().executedPlan()
+    shuffles = [n for n in _nodes(root) if n.getClass().getSimpleName() == "ShuffleExchangeExec"]
+    assert len(shuffles) == 1
+    assert not any("Aggregate" in n.getClass().getSimpleName() for n in _nodes(shuffles[0]))
