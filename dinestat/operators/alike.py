@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -48,14 +50,15 @@ def _compare(n: int):
     return run
 
 
-def most_alike(members: DataFrame, n: int) -> DataFrame:
+def most_alike(members: DataFrame, n: int, keep: Sequence[str] = ()) -> DataFrame:
     """For each member of a group its ``n`` most similar others, with their
     ``position``: those that share the largest part of the items that the two
     have together, then the better rated, the more voted, the first by name.
 
     ``members`` has the columns ``group``, ``name`` (unique in its group),
     ``items`` (distinct, no NULL), ``rate`` and ``votes``. Members without
-    items neither get nor are suggestions.
+    items neither get nor are suggestions. The columns named in ``keep`` are
+    returned with each member.
 
     Members with the same items get the same suggestions, but for themselves. So
     only different sets of items are compared, each with the best ``n + 1`` members
@@ -65,7 +68,7 @@ def most_alike(members: DataFrame, n: int) -> DataFrame:
     """
     members = members.where(F.size("items") > 0).withColumn("items", F.sort_array("items"))
     best_first = [F.col("rate").desc_nulls_last(), F.col("votes").desc_nulls_last(), F.col("name")]
-    offered = materialize(top_n_per_group(members, ["group", "items"], best_first, n + 1, tiebreak=None), "alike-offered")
+    offered = materialize(top_n_per_group(members.drop(*keep), ["group", "items"], best_first, n + 1, tiebreak=None), "alike-offered")
     parts = offered.groupBy("group").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"))
     columns = ["group", "name", "items", "rate", "votes"]
     asking = offered.select("group", "items").distinct().select(
@@ -82,7 +85,7 @@ def most_alike(members: DataFrame, n: int) -> DataFrame:
     # At most n + 1 for each part of the group.
     suggested = found.groupBy("group", "items").agg(F.slice(F.sort_array(F.collect_list(order)), 1, n + 1).alias("all"))
     others = F.slice(F.filter("all", lambda s: s["similar_name"] != F.col("name")), 1, n)
-    return members.select("group", "name", "items").join(suggested, ["group", "items"]).select(
-        "group", "name", F.posexplode(others)).select(
+    return members.select("group", "name", "items", *keep).join(suggested, ["group", "items"]).select(
+        "group", "name", *keep, F.posexplode(others)).select(
         "group", "name", "col.similar_name", "col.similarity", "col.similar_rate", "col.similar_votes",
-        (F.col("pos") + 1).cast("long").alias("position"))
+        (F.col("pos") + 1).cast("long").alias("position"), *keep)

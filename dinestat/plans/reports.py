@@ -537,9 +537,7 @@ def similar_restaurants(listings: DataFrame, n: int = 5) -> DataFrame:
     places = materialize(matched_places(listings).select(
         F.col("matched_location").alias("group"), "name", "location", "rate", "votes",
         F.coalesce(F.array_distinct(items), F.array().cast("array<string>")).alias("items")), "places")
-    found = most_alike(places.drop("location"), n)
-    spelled = places.select(F.col("group").alias("_group"), F.col("name").alias("_name"), "location")
-    return found.join(spelled, (F.col("group") == F.col("_group")) & (F.col("name") == F.col("_name"))).select(
+    return most_alike(places, n, keep=["location"]).select(
         "name", "location", "position", "similar_name", "similarity", "similar_rate", "similar_votes")
 
 

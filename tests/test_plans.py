@@ -109,3 +109,10 @@ def test_copies_of_listings_collapse_after_one_shuffle(spark, small_dir):
     shuffles = [n for n in _nodes(root) if n.getClass().getSimpleName() == "ShuffleExchangeExec"]
     assert len(shuffles) == 1
     assert not any("Aggregate" in n.getClass().getSimpleName() for n in _nodes(shuffles[0]))
+
+
+def test_suggestions_are_not_joined_to_places_again(spark, small_dir):
+    root = queries.similar_restaurants(spark, small_dir)._jdf.queryExecution().executedPlan()
+    assert len([n for n in _nodes(root) if n.getClass().getSimpleName() in ("SortMergeJoinExec", "BroadcastHashJoinExec")
+                and any(c.getClass().getSimpleName() == "GenerateExec" and "posexplode" in c.toString().split("\n")[0]
+                        for c in _nodes(n))]) == 0
