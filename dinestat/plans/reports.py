@@ -505,13 +505,13 @@ def matched_places(listings: DataFrame) -> DataFrame:
     """The rows of :func:`place_directory` with ``matched_name`` and
     ``matched_location``, the forms by which places are told apart.
 
-    The rows are dealt out by place once, after each task has joined its own rows
-    of a place. A place that is delivered very often thus costs no more than its
-    listings' ids."""
+    The rows are dealt out by place before they are joined. To join them earlier,
+    each task would sort all that it reads, more than fits its memory in large
+    tables, though hardly any rows of a place lie together."""
     place = ["matched_name", "matched_location"]
     named = listings.where((F.trim("name") != "") & (F.trim("location") != ""))
     matched = named.select(matching_text("name").alias("matched_name"), matching_text("location").alias("matched_location"),
-                           *LISTING_COLUMNS)
+                           *LISTING_COLUMNS).repartition(*place)
     taken = [c for c in LISTING_COLUMNS if c not in ("listing_id", "name", "location", "listed_type")]
     places = matched.groupBy(*place).agg(
         F.count("*").alias("delivered_rows"), F.size(F.collect_set("listing_id")).cast("long").alias("listings"),

@@ -88,6 +88,12 @@ def test_places_are_shuffled_once(spark, small_dir):
     assert [n.getClass().getSimpleName() for n in _nodes(root)].count("ShuffleExchangeExec") == 1
 
 
+def test_places_are_joined_after_the_shuffle(spark, small_dir):
+    root = queries.place_directory(spark, small_dir)._jdf.queryExecution().executedPlan()
+    read = next(n for n in _nodes(root) if n.getClass().getSimpleName() == "ShuffleExchangeExec")
+    assert not any(step in n.getClass().getSimpleName() for n in _nodes(read) for step in ("Aggregate", "Sort"))
+
+
 def test_typing_errors_are_found_without_shuffling_texts_for_each_character(spark):
     names = spark.createDataFrame([("x", "abcd"), ("x", "abcde"), ("x", "abdc"), ("y", "abcd")], "group string, name string")
     found = one_typo_apart(names)
