@@ -105,12 +105,12 @@ def listing_history(feed: DataFrame) -> DataFrame:
 
     A file's rows belong to the day in its path, however late it was loaded;
     rows without a day or without one of the key's values are left out. Of
-    several rows on one day the last by file and line counts. That leaves one
-    row per listing and day before anything is put in order, so a listing that
-    is delivered very often costs no task more than its days.
+    several rows on one day the last by file and line counts. The rows are dealt
+    out by listing once, before any task sorts what it reads, and are reduced to
+    one per listing and day before these are put in order.
     """
     rows = clean_listings(latest_loads(feed), keep=["source_file", "line_no"]).withColumn(
-        "valid_from", drop_day()).dropna(subset=[*LISTING_KEY, "valid_from"])
+        "valid_from", drop_day()).dropna(subset=[*LISTING_KEY, "valid_from"]).repartition(*LISTING_KEY)
     days = rows.groupBy(*LISTING_KEY, "valid_from").agg(
         F.max_by(F.struct(*HISTORY_VALUES), F.struct("source_file", "line_no")).alias("held"))
     in_order = Window.partitionBy(*LISTING_KEY).orderBy("valid_from")

@@ -7,7 +7,8 @@ from __future__ import annotations
 import pytest
 
 from dinestat.operators.typos import one_typo_apart
-from dinestat.plans import jobs, queries
+from dinestat.plans import feed_reports, jobs, queries
+from dinestat.sources.tables import FEED_TABLE, read_table
 
 
 def plan_of(df) -> str:
@@ -94,6 +95,11 @@ def test_places_are_joined_after_the_shuffle(spark, small_dir):
     assert not any(step in n.getClass().getSimpleName() for n in _nodes(read) for step in ("Aggregate", "Sort"))
 
 
+def test_feed_lines_are_dealt_out_by_listing_once(spark, small_dir):
+    root = feed_reports.listing_history(read_table(spark, small_dir, FEED_TABLE))._jdf.queryExecution().executedPlan()
+    assert [n.getClass().getSimpleName() for n in _nodes(root)].count("ShuffleExchangeExec") == 1
+
+
 def test_typing_errors_are_found_without_shuffling_texts_for_each_character(spark):
     names = spark.createDataFrame([("x", "abcd"), ("x", "abcde"), ("x", "abdc"), ("y", "abcd")], "group string, name string")
     found = one_typo_apart(names)
