@@ -79,15 +79,16 @@ def number_lines(lines: DataFrame) -> DataFrame:
     Lines of one file split arrive in order within one task, so a line's
     number is its position in the split plus the lines of the file's
     earlier splits. The split table (one row per split) is aggregated and
-    joined back; no window runs over the lines themselves.
+    joined back; no window runs over the lines themselves. The lines are written
+    out first, so the files, many and small, are opened once.
     """
     part = F.spark_partition_id()
-    tagged = lines.select(
+    tagged = materialize(lines.select(
         "*",
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         (F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)).alias("_pos"),
-    ).drop("_metadata")
+    ).drop("_metadata"), "feed-lines")
     splits = tagged.groupBy("_path", "_block").agg(F.min("_pos").alias("_first"), F.count("*").alias("_n"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select("_path", "_block", "_first",
@@ -102,10 +103,9 @@ def parse_landed_lines(lines: DataFrame) -> DataFrame:
 
     ``lines`` has the landing columns and ``_metadata``. Header positions
     are read once per file and joined back (a table of one row per file), and
-    lines are parsed as wide as the widest header. The numbered lines are
-    written out first, so that the files are not read again for each step.
+    lines are parsed as wide as the widest header.
     """
-    numbered = materialize(number_lines(lines).withColumn("value", F.regexp_replace("value", "\r$", "")), "feed-lines")
+    numbered = number_lines(lines).withColumn("value", F.regexp_replace("value", "\r$", ""))
     headers = numbered.where(F.col("line_no") == 1)
     # A header has at most one field more than it has commas.
     width = 1 + (headers.agg(F.max(F.regexp_count("value", F.lit(",")))).first()[0] or 0)

@@ -20,6 +20,9 @@ MAX_FILES_PER_BATCH = 1000
 # Spark skips files much older than the newest one it has seen (a week, unless
 # told otherwise). Late deliveries may keep old timestamps, so none is too old.
 MAX_FILE_AGE = "36500d"
+# Spark looks up each folder and file of the landing zone in a task of its own,
+# which takes longer to start than to run, unless told how many tasks to use.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def land_batch(raw_dir: str):
@@ -34,16 +37,25 @@ def land_feed(spark: SparkSession, landing_dir: str, raw_dir: str, checkpoint_di
     """Land every file present in ``landing_dir`` that earlier runs have not
     landed, then stop (``availableNow``). Returns the streaming query; with
     ``wait`` it has already finished."""
+    usual = spark.conf.get(LISTING_TASKS)
+    spark.conf.set(LISTING_TASKS, min(int(usual), 4 * spark.sparkContext.defaultParallelism))
+    try:
+        query = _start_landing(spark, landing_dir, raw_dir, checkpoint_dir, max_files_per_batch)
+        if wait:
+            query.awaitTermination()
+    finally:
+        spark.conf.set(LISTING_TASKS, usual)
+    return query
+
+
+def _start_landing(spark: SparkSession, landing_dir: str, raw_dir: str, checkpoint_dir: str, max_files_per_batch: int):
     stream = (spark.readStream.schema(LANDING_SCHEMA).format("text")
               .option("maxFilesPerTrigger", max_files_per_batch)
               .option("maxFileAge", MAX_FILE_AGE)
               .load(landing_dir).select("*", "_metadata"))
-    query = (stream.writeStream.foreachBatch(land_batch(raw_dir))
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
-    if wait:
-        query.awaitTermination()
-    return query
+    return (stream.writeStream.foreachBatch(land_batch(raw_dir))
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True).start())
 
 
 def read_raw_feed(spark: SparkSession, raw_dir: str) -> DataFrame:

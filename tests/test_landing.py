@@ -11,6 +11,7 @@ import time
 from pyspark.sql import functions as F
 
 from dinestat.plans.jobs import land_listing_feed
+from dinestat.sources.landing import LANDING_SCHEMA, number_lines
 from dinestat.streaming.feed_landing import read_raw_feed
 
 HEADER = "name,online_order,book_table,rate,votes,approx_cost(for two people),listed_in(type),location,rest_type,cuisines"
@@ -59,6 +60,13 @@ def test_landing_by_header_with_quotes_and_resends(spark, scratch):
     assert b2.approx_cost_for_two == "400" and b2.listed_in_type == "Buffet"
 
 
+def test_delivered_files_are_opened_once(spark, scratch):
+    write_landing(spark, f"{scratch}/landing", FILES)
+    numbered = number_lines(spark.read.schema(LANDING_SCHEMA).text(f"{scratch}/landing").select("*", "_metadata"))
+    assert "FileScan text" not in numbered._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.line_no for r in numbered.collect()) == [1, 1, 1, 2, 2, 2, 3, 3, 4]
+
+
 def test_rerun_lands_nothing_twice(spark, scratch):
     first = dict(list(FILES.items())[:2])
     write_landing(spark, f"{scratch}/landing", first)
