@@ -20,7 +20,7 @@ def misspelt_places(listings: DataFrame) -> DataFrame:
     """Pairs of places that may be one: in one location, with names one typing
     error apart. ``likely_name`` is that of the place with more votes, or else the
     first by code point; the other columns are the other place's."""
-    places = matched_places(listings)
+    places = matched_places(listings, ["name", "location", "votes"])
     pairs = one_typo_apart(places.select(
         F.col("matched_location").alias("group"), F.col("matched_name").alias("name"),
         F.struct("name", "location", "votes").alias("place"))).select(
@@ -36,11 +36,10 @@ def misspelt_places(listings: DataFrame) -> DataFrame:
 def unbeaten_places(listings: DataFrame) -> DataFrame:
     """Per location the places that no other there beats on rating, votes and
     price together. Places without one of the three are left out."""
-    places = materialize(matched_places(listings).where("rate IS NOT NULL AND votes IS NOT NULL AND approx_cost IS NOT NULL").select(
-        F.col("matched_location").alias("group"), tenths("rate").alias("tenths"), "name", "location", "cuisines", "rate",
-        "votes", "approx_cost"), "places")
-    return unbeaten(places, ["group"], level="tenths", high="votes", low="approx_cost").select(
-        "name", "location", "cuisines", "rate", "votes", "approx_cost")
+    shown = ["name", "location", "cuisines", "rate", "votes", "approx_cost"]
+    places = materialize(matched_places(listings, shown).where("rate IS NOT NULL AND votes IS NOT NULL AND approx_cost IS NOT NULL").select(
+        F.col("matched_location").alias("group"), tenths("rate").alias("tenths"), *shown), "places")
+    return unbeaten(places, ["group"], level="tenths", high="votes", low="approx_cost").select(*shown)
 
 
 def cuisine_bundles(listings: DataFrame, min_share: str = "0.01") -> DataFrame:
@@ -53,7 +52,7 @@ def cuisine_bundles(listings: DataFrame, min_share: str = "0.01") -> DataFrame:
     deals the places out by their rarest cuisines.
     """
     items = F.array_distinct(F.filter(F.transform(F.split("cuisines", ","), lambda c: F.trim(c)), lambda c: c != ""))
-    places = materialize(place_directory(listings).select(items.alias("items")).where(F.size("items") > 0), "place-cuisines")
+    places = materialize(matched_places(listings, ["cuisines"]).select(items.alias("items")).where(F.size("items") > 0), "place-cuisines")
     total = places.count()
     least = max(1, -(-Fraction(min_share) * total // 1))  # rounded up, exactly
     # A little less than the share, as the model multiplies it by the total in floating point.

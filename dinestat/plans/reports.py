@@ -17,6 +17,8 @@ Conventions shared by every report:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -501,9 +503,10 @@ def steadied_location_ratings(listings: DataFrame) -> DataFrame:
     return g.select("location", "rated_count", own.alias("avg_rating"), (overall + (own - overall) * weight).alias("steadied_rating"))
 
 
-def matched_places(listings: DataFrame) -> DataFrame:
+def matched_places(listings: DataFrame, wanted: Sequence[str] = LISTING_COLUMNS) -> DataFrame:
     """The rows of :func:`place_directory` with ``matched_name`` and
-    ``matched_location``, the forms by which places are told apart.
+    ``matched_location``, the forms by which places are told apart. ``wanted``
+    names the listings' values that are needed; the others aren't shuffled.
 
     The rows are dealt out by place before they are joined. To join them earlier,
     each task would sort all that it reads, more than fits its memory in large
@@ -512,12 +515,13 @@ def matched_places(listings: DataFrame) -> DataFrame:
     named = listings.where((F.trim("name") != "") & (F.trim("location") != ""))
     matched = named.select(matching_text("name").alias("matched_name"), matching_text("location").alias("matched_location"),
                            *LISTING_COLUMNS).repartition(*place)
-    taken = [c for c in LISTING_COLUMNS if c not in ("listing_id", "name", "location", "listed_type")]
+    spelled = [c for c in ("name", "location") if c in wanted]
+    taken = [c for c in LISTING_COLUMNS if c in wanted and c not in ("listing_id", "name", "location", "listed_type")]
     places = matched.groupBy(*place).agg(
         F.count("*").alias("delivered_rows"), F.size(F.collect_set("listing_id")).cast("long").alias("listings"),
         F.sort_array(F.collect_set("listed_type")).alias("listed_types"),
-        F.max(F.struct("votes", F.bitwise_not("listing_id"), "name", "location", *[c for c in taken if c != "votes"])).alias("_best"))
-    return places.select("_best.name", "_best.location", "delivered_rows", "listings", "listed_types",
+        F.max(F.struct("votes", F.bitwise_not("listing_id"), *spelled, *[c for c in taken if c != "votes"])).alias("_best"))
+    return places.select(*[f"_best.{c}" for c in spelled], "delivered_rows", "listings", "listed_types",
                          *[f"_best.{c}" for c in taken], *place)
 
 
@@ -534,7 +538,7 @@ def similar_restaurants(listings: DataFrame, n: int = 5) -> DataFrame:
     alike: the number they share over the number they have together. Better
     rated places come first among equals."""
     items = F.filter(F.transform(F.split("cuisines", ","), lambda c: F.trim(c)), lambda c: c != "")
-    places = materialize(matched_places(listings).select(
+    places = materialize(matched_places(listings, ["name", "location", "cuisines", "rate", "votes"]).select(
         F.col("matched_location").alias("group"), "name", "location", "rate", "votes",
         F.coalesce(F.array_distinct(items), F.array().cast("array<string>")).alias("items")), "places")
     return most_alike(places, n, keep=["location"]).select(

@@ -6,8 +6,9 @@ from __future__ import annotations
 
 import pytest
 
+from dinestat.operators.joins import materialize
 from dinestat.operators.typos import one_typo_apart
-from dinestat.plans import feed_reports, jobs, queries
+from dinestat.plans import feed_reports, jobs, place_reports, queries
 from dinestat.sources.tables import FEED_TABLE, read_table
 
 
@@ -95,6 +96,15 @@ def test_places_are_joined_after_the_shuffle(spark, small_dir):
     assert not any(step in n.getClass().getSimpleName() for n in _nodes(read) for step in ("Aggregate", "Sort"))
 
 
+def test_places_are_shuffled_with_no_more_than_cuisine_bundles_need(spark, small_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(place_reports, "materialize", lambda df, *args: written.append(df) or materialize(df, *args))
+    jobs.cuisine_bundles(spark, small_dir)
+    shuffle = next(n for n in _nodes(written[0]._jdf.queryExecution().executedPlan())
+                   if n.getClass().getSimpleName() == "ShuffleExchangeExec")
+    assert set(shuffle.schema().fieldNames()) == {"matched_name", "matched_location", "listing_id", "votes", "cuisines"}
+
+
 def test_feed_lines_are_dealt_out_by_listing_once(spark, small_dir):
     root = feed_reports.listing_history(read_table(spark, small_dir, FEED_TABLE))._jdf.queryExecution().executedPlan()
     assert [n.getClass().getSimpleName() for n in _nodes(root)].count("ShuffleExchangeExec") == 1
